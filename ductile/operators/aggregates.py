@@ -59,14 +59,13 @@ def peak_hour(hourly: DataFrame, hour: str = "hour", count: str = "trip_count")
     return hourly.orderBy(F.col(count).desc(), F.col(hour).asc()).limit(1)
 
 
-def period_totals(df: DataFrame, date: str, period: str, periods: Sequence[str]) -> DataFrame:
-    """Rows per date and period, one count column per period, zeros filled.
+def period_totals(df: DataFrame, group: str, period: str, periods: Sequence[str]) -> DataFrame:
+    """Rows per group and period, one count column per period (0 when none).
 
-    The period values are given, so the pivot needs no extra pass to find
-    them and the result always has the same columns.
+    The periods are given, so this is one hash aggregate with a conditional
+    count per period: no pivot pass to discover values, no second aggregate.
     """
-    counts = df.groupBy(date).pivot(period, list(periods)).agg(F.count(F.lit(1)))
-    return counts.fillna(0, subset=list(periods))
+    return df.groupBy(group).agg(*[F.count_if(F.col(period) == F.lit(p)).alias(p) for p in periods])
 
 
 def collect_members(df: DataFrame, group: str, member: str, order: str, out: str = "members") -> DataFrame:

@@ -30,35 +30,37 @@ def _month_index(month: str) -> int:
     return y * 12 + (m - 1)
 
 
-def month_paths(folder: str, prefix: str, start: str, end: str) -> list[str]:
-    """Paths ``{folder}/{prefix}_{yyyy-MM}.parquet`` for an inclusive range.
+def month_paths(folder: str, start: str, end: str, template: str = "{month}.parquet") -> list[tuple[str, str]]:
+    """``(month, path)`` for every month of an inclusive ``yyyy-MM`` range.
 
-    The range may cross a year. A start after the end is an error, not an
-    empty range.
+    ``template`` names a month's file or folder inside ``folder``, e.g.
+    ``"trips_{month}.parquet"``. The range may cross a year; a start after
+    the end is an error, not an empty range.
     """
     lo, hi = _month_index(start), _month_index(end)
     if lo > hi:
         raise ValueError(f"month range runs backwards: {start} > {end}")
-    names = [f"{i // 12:04d}-{i % 12 + 1:02d}" for i in range(lo, hi + 1)]
-    sep = "_" if prefix else ""
-    return [f"{folder.rstrip('/')}/{prefix}{sep}{n}.parquet" for n in names]
+    months = [f"{i // 12:04d}-{i % 12 + 1:02d}" for i in range(lo, hi + 1)]
+    return [(m, f"{folder.rstrip('/')}/{template.format(month=m)}") for m in months]
 
 
 def scan_month_range(
-    spark: SparkSession, folder: str, prefix: str, start: str, end: str
+    spark: SparkSession, folder: str, start: str, end: str, template: str = "{month}.parquet"
 ) -> DataFrame:
-    """Read monthly Parquet files for an inclusive month range as one table.
+    """Read the monthly Parquet files of an inclusive month range as one table.
 
-    Adds ``file_month`` (``yyyy-MM``) from each row's file name. A missing
-    month fails the read (Spark raises ``PATH_NOT_FOUND``), so a gap in the
-    range is never silently treated as an empty month.
+    Each month is read on its own and tagged with ``file_month``; the parts
+    are combined by column position, as monthly files of one feed share a
+    layout. A missing month fails the read (``PATH_NOT_FOUND``), so a gap is
+    never silently an empty month.
     """
-    paths = month_paths(folder, prefix, start, end)
-    df = spark.read.parquet(*paths)
-    return df.withColumn(
-        "file_month",
-        F.regexp_extract(F.col("_metadata.file_name"), r"(\d{4}-\d{2})\.parquet$", 1),
-    )
+    from ductile.operators.sets import union_by_position
+
+    parts = [
+        spark.read.parquet(path).withColumn("file_month", F.lit(month))
+        for month, path in month_paths(folder, start, end, template)
+    ]
+    return union_by_position(parts)
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:

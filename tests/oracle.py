@@ -7,6 +7,7 @@ import datetime as dt
 import glob
 import math
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -16,9 +17,12 @@ import pandas as pd
 def duck_frame(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    # Tables are loaded into memory: DuckDB's Parquet statistics do not
+    # account for NaN, so a pushed-down NaN filter could skip row groups.
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+        if re.search(rf"\b{name}\b", sql):
+            con.execute(f"CREATE TABLE {name} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 
