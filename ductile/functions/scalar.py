@@ -167,6 +167,6 @@ def extract_date_time(c: ColumnOrName) -> tuple[Column, Column]:
     """
     pattern = r"(?U)^(\d{4}\.\d{2}\.\d{2}) \(\w+\) (\d{2}:\d{2})$"
     col = _col(c)
-    d = F.try_to_date(F.regexp_extract(col, pattern, 1), F.lit("yyyy.MM.dd"))
+    d = F.try_to_date(F.regexp_extract(col, pattern, 1), "yyyy.MM.dd")
     t = F.when(d.isNotNull(), F.regexp_extract(col, pattern, 2))
     return d, t

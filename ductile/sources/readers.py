@@ -95,12 +95,17 @@ def scan_csv_positional(
 
 
 def scan_csv_multiline(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """UTF-8 CSV whose quoted fields may span lines; a leading BOM is dropped."""
+    """UTF-8 CSV whose quoted fields may span lines; a leading BOM is dropped.
+
+    An unquoted empty field reads as null and a quoted one (``""``) as the
+    empty string, so files written by ``sink_csv`` read back unchanged.
+    """
     reader = (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("nullValue", "\u0000")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", False)
     df = reader.csv(path)
