@@ -168,30 +168,82 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     )
 
 
+def _paired(y: Column, x: Column) -> tuple[Column, Column]:
+    """Both values, only on rows where both are present."""
+    both = x.isNotNull() & y.isNotNull()
+    return F.when(both, y), F.when(both, x)
+
+
 def _pearson(y: Column, x: Column) -> Column:
-    """Pearson r over pairs where both are present; null for < 2 pairs or zero variance."""
-    return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
+    """Pearson r over pairs where both are present; null for < 2 pairs or zero variance.
+
+    Built from ``covar_pop`` and ``var_pop`` (single-pass, numerically
+    stable updates that codegen compiles compactly, even for dozens of pairs).
+    """
+    yy, xx = _paired(y, x)
+    return F.try_divide(F.covar_pop(xx, yy), F.sqrt(F.var_pop(xx) * F.var_pop(yy)))
 
 
-def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson r for every ordered pair of ``cols`` (diagonal included) in one aggregate.
+# Aggregate buffer fields per wide aggregate: whole-stage codegen is switched
+# off above spark.sql.codegen.maxFields (100 by default), so the column pairs
+# are split into aggregates that each stay under this budget.
+FIELD_BUDGET = 96
+
 
-    Adds ``pos_a`` and ``pos_b``, the 0-based places of the two columns.
+def pair_moments(df: DataFrame, cols: Sequence[str], with_means: bool = False) -> DataFrame:
+    """Population covariance and variances (and optionally means) of every
+    column pair ``i <= j`` over the rows where both values are present.
+
+    Each aggregate is a single-pass, numerically stable update. The pairs
+    are computed in a few wide aggregates (one scan each, pruned to the
+    profiled columns) sized to keep whole-stage codegen on; every aggregate
+    returns one row, stacked into one row per pair.
     """
     vals = {c: present(c) for c in cols}
-    aggs = []
-    n = len(cols)
-    for i in range(n):
-        for j in range(i, n):
-            aggs.append(_pearson(vals[cols[j]], vals[cols[i]]).alias(f"r_{i}_{j}"))
-    row = df.agg(*aggs)
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    per_pair = 10 + (4 if with_means else 0)
+    size = max(1, FIELD_BUDGET // per_pair)
     parts = []
-    for i in range(n):
-        for j in range(n):
-            a, b = min(i, j), max(i, j)
-            parts.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"),
-                                  F.col(f"r_{a}_{b}").alias("r"), F.lit(i).alias("pos_a"), F.lit(j).alias("pos_b")))
-    return row.select(F.inline(F.array(*parts)))
+    for start in range(0, len(pairs), size):
+        chunk = pairs[start:start + size]
+        aggs, rows = [], []
+        for i, j in chunk:
+            a, b = cols[i], cols[j]
+            yy, xx = _paired(vals[b], vals[a])
+            k = f"{i}_{j}"
+            aggs += [F.covar_pop(xx, yy).alias(f"cov_{k}"), F.var_pop(xx).alias(f"va_{k}"),
+                     F.var_pop(yy).alias(f"vb_{k}")]
+            fields = [F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.lit(i).alias("pos_a"),
+                      F.lit(j).alias("pos_b"), F.col(f"cov_{k}").alias("cov"), F.col(f"va_{k}").alias("var_a"),
+                      F.col(f"vb_{k}").alias("var_b")]
+            if with_means:
+                aggs += [F.avg(xx).alias(f"ma_{k}"), F.avg(yy).alias(f"mb_{k}")]
+                fields += [F.col(f"ma_{k}").alias("mean_a"), F.col(f"mb_{k}").alias("mean_b")]
+            rows.append(F.struct(*fields))
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*rows))))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def matrix_from_moments(m: DataFrame) -> DataFrame:
+    """Both orientations of every pair's Pearson r from ``pair_moments`` rows."""
+    m = m.withColumn("r", F.try_divide(F.col("cov"), F.sqrt(F.col("var_a") * F.col("var_b"))))
+    upper = m.select("col_a", "col_b", "r", "pos_a", "pos_b")
+    lower = m.where(F.col("pos_a") < F.col("pos_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r",
+        F.col("pos_b").alias("pos_a"), F.col("pos_a").alias("pos_b"))
+    return upper.unionByName(lower)
+
+
+def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pearson r for every ordered pair of ``cols`` (diagonal included).
+
+    Null when fewer than two rows have both values or either side has zero
+    variance. Adds ``pos_a`` and ``pos_b``, the 0-based places of the columns.
+    """
+    return matrix_from_moments(pair_moments(df, cols))
 
 
 def correlated_pairs(matrix: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -222,21 +274,25 @@ def correlation_of_correlations(matrix: DataFrame) -> DataFrame:
         _pearson(F.col("ry"), F.col("rx")).alias("r"))
 
 
-def pair_regressions(df: DataFrame, pairs: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Least-squares ``col_b = intercept + slope * col_a`` for each given pair.
+def pair_regressions(df: DataFrame, cols: Sequence[str], threshold: float = 0.7) -> DataFrame:
+    """Least-squares ``col_b = intercept + slope * col_a`` for every strong pair
+    (``threshold <= |r| < 1``), both orientations.
 
-    All ordered pairs are fitted in one aggregate; ``pairs`` picks the rows.
+    Correlations and fits come from one set of pair moments (one row per
+    pair), checkpointed so the table is scanned once for both.
     """
-    vals = {c: present(c) for c in cols}
-    parts = []
-    aggs = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            if i == j:
-                continue
-            aggs += [F.regr_slope(vals[b], vals[a]).alias(f"s_{i}_{j}"),
-                     F.regr_intercept(vals[b], vals[a]).alias(f"i_{i}_{j}")]
-            parts.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                  F.col(f"s_{i}_{j}").alias("slope"), F.col(f"i_{i}_{j}").alias("intercept")))
-    lines = df.agg(*aggs).select(F.inline(F.array(*parts)))
+    from ductile.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(df.sparkSession)
+    moments = pair_moments(df, cols, with_means=True).checkpoint(eager=True)
+    pairs = strong_pairs(matrix_from_moments(moments), threshold)
+    m = moments.where(F.col("pos_a") < F.col("pos_b"))
+
+    def fit(x: str, y: str, mx: str, my: str, vx: str) -> DataFrame:
+        slope = F.try_divide(F.col("cov"), F.col(vx))
+        return m.select(F.col(x).alias("col_a"), F.col(y).alias("col_b"), slope.alias("slope"),
+                        (F.col(my) - slope * F.col(mx)).alias("intercept"))
+
+    lines = fit("col_a", "col_b", "mean_a", "mean_b", "var_a").unionByName(
+        fit("col_b", "col_a", "mean_b", "mean_a", "var_b"))
     return pairs.select("col_a", "col_b").join(lines, ["col_a", "col_b"])

@@ -105,9 +105,7 @@ def correlation_of_correlations(spark: SparkSession, folder: str) -> DataFrame:
 
 def pair_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """Least-squares line for each strongly correlated ordered pair."""
-    trips = _trips(spark, folder)
-    pairs = stats.strong_pairs(stats.correlation_matrix(trips, PROFILED))
-    return stats.pair_regressions(trips, pairs, PROFILED)
+    return stats.pair_regressions(_trips(spark, folder), PROFILED)
 
 
 def head_tail_rows(spark: SparkSession, folder: str) -> DataFrame:
