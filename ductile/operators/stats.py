@@ -263,8 +263,13 @@ def correlation_of_correlations(matrix: DataFrame) -> DataFrame:
     """Pearson r between the columns of a correlation matrix, over its rows.
 
     The matrix has one row per column pair, so the self-join on ``col_a``
-    is bounded by the square of the number of profiled columns.
+    is bounded by the square of the number of profiled columns. It is
+    checkpointed first so both sides read it instead of recomputing it.
     """
+    from ductile.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(matrix.sparkSession)
+    matrix = matrix.checkpoint(eager=True)
     left = matrix.select(F.col("col_a").alias("a"), F.col("col_b").alias("x"), F.col("r").alias("rx"),
                          F.col("pos_b").alias("px"))
     right = matrix.select(F.col("col_a").alias("a"), F.col("col_b").alias("y"), F.col("r").alias("ry"),
