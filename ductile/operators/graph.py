@@ -57,18 +57,101 @@ def _dijkstra_lengths(indptr, heads, weights, source: int, targets: set[int]) ->
     return found
 
 
-def _broadcast_lengths(wanted: DataFrame, e: DataFrame, source: str, target: str) -> DataFrame:
-    spark = wanted.sparkSession
+def _dijkstra_paths(indptr, heads, weights, source: int, targets: set[int]) -> dict[int, tuple[float, list[int]]]:
+    """Settled distance and node path to each reachable target (node indexes).
+
+    Among equally short ways into a node the predecessor with the smaller
+    index wins, so paths do not depend on edge order.
+    """
+    dist = {source: 0.0}
+    pred: dict[int, int] = {}
+    done: set[int] = set()
+    left = set(targets)
+    heap = [(0.0, source)]
+    found: dict[int, tuple[float, list[int]]] = {}
+    while heap and left:
+        d, u = heapq.heappop(heap)
+        if u in done:
+            continue
+        done.add(u)
+        if u in left:
+            path = [u]
+            while path[-1] != source:
+                path.append(pred[path[-1]])
+            found[u] = (d, path[::-1])
+            left.discard(u)
+        for k in range(indptr[u], indptr[u + 1]):
+            v = heads[k]
+            if v in done:
+                continue
+            nd = d + weights[k]
+            old = dist.get(v, float("inf"))
+            if nd < old:
+                dist[v] = nd
+                pred[v] = u
+                heapq.heappush(heap, (nd, v))
+            elif nd == old and u < pred.get(v, u):
+                pred[v] = u
+    return found
+
+
+def _broadcast_graph(spark, e: DataFrame):
     # The edge count was checked against the broadcast limit by the caller.
     edges = e.toPandas()
     nodes = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]))
     tail = np.searchsorted(nodes, edges["src"].to_numpy())
     head = np.searchsorted(nodes, edges["dst"].to_numpy())
-    order = np.argsort(tail, kind="stable")
+    order = np.lexsort((head, tail))
     indptr = np.searchsorted(tail[order], np.arange(len(nodes) + 1))
-    graph = spark.sparkContext.broadcast(
+    return spark.sparkContext.broadcast(
         (nodes, indptr.astype(np.int64), head[order].astype(np.int64), edges["length"].to_numpy()[order]))
 
+
+def shortest_paths_with_nodes(pairs: DataFrame, edges: DataFrame, source: str = "src_node",
+                              target: str = "dst_node", broadcast_edges: int = BROADCAST_EDGES) -> DataFrame:
+    """Shortest distance and the node path (``array<bigint>``) for every distinct pair.
+
+    Uses the broadcast search; the edge count is checked first and a larger
+    graph is refused rather than shipped to every executor.
+    """
+    spark = pairs.sparkSession
+    e = edges.groupBy("src", "dst").agg(F.min("length").alias("length"))
+    if e.count() > broadcast_edges:
+        raise ValueError(f"more than {broadcast_edges} edges: node paths need the broadcast search")
+    graph = _broadcast_graph(spark, e)
+    wanted = pairs.select(F.col(source).cast("long").alias("s"), F.col(target).cast("long").alias("t")).where(
+        F.col("s").isNotNull() & F.col("t").isNotNull()).distinct()
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ids, ptr, heads, weights = graph.value
+        ptr, heads, weights = ptr.tolist(), heads.tolist(), weights.tolist()
+        for batch in batches:
+            out = []
+            for s, group in batch.groupby("s", sort=False):
+                si = int(np.searchsorted(ids, s))
+                t_vals = group["t"].to_numpy()
+                ti = np.searchsorted(ids, t_vals)
+                known = (ti < len(ids)) & (ids[np.minimum(ti, len(ids) - 1)] == t_vals)
+                ok = si < len(ids) and ids[si] == s
+                found = _dijkstra_paths(ptr, heads, weights, si, {int(i) for i in ti[known]}) if ok else {}
+                for t, i, k in zip(t_vals, ti, known):
+                    if t == s:
+                        out.append((s, t, 0.0, [int(s)]))
+                    elif k and int(i) in found:
+                        d, path = found[int(i)]
+                        out.append((s, t, d, [int(ids[p]) for p in path]))
+                    else:
+                        out.append((s, t, None, None))
+            yield pd.DataFrame(out, columns=["s", "t", "d", "path"])
+
+    result = wanted.repartition("s").mapInPandas(search, "s long, t long, d double, path array<long>")
+    return result.select(F.col("s").alias(source), F.col("t").alias(target), F.col("d").alias("total_length"),
+                         "path")
+
+
+def _broadcast_lengths(wanted: DataFrame, e: DataFrame, source: str, target: str) -> DataFrame:
+    graph = _broadcast_graph(wanted.sparkSession, e)
+
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, ptr, heads, weights = graph.value
         ptr, heads, weights = ptr.tolist(), heads.tolist(), weights.tolist()

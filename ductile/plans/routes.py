@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from ductile.functions.scalar import decode_category
-from ductile.operators.graph import shortest_path_lengths
+from ductile.operators.graph import shortest_path_lengths, shortest_paths_with_nodes
 from ductile.operators.spatial import nearest_join, radius_join
 from ductile.operators.windows import consecutive_legs
 from ductile.sources.readers import read_table
@@ -121,6 +121,14 @@ def leg_endpoints(stops: DataFrame, schools: DataFrame) -> DataFrame:
 
 def leg_shortest_paths(stops: DataFrame, schools: DataFrame, roads: DataFrame) -> DataFrame:
     """Road distance of every leg between the snapped nodes of its two ends."""
+    with_nodes = snapped_legs(stops, schools, roads)
+    lengths = shortest_path_lengths(with_nodes.select("src_node", "dst_node"), roads.select("src", "dst", "length"))
+    out = with_nodes.join(lengths, ["src_node", "dst_node"], "left")
+    return out.select("path_id", F.col("leg_no").cast("int"), "src_node", "dst_node", "total_length")
+
+
+def snapped_legs(stops: DataFrame, schools: DataFrame, roads: DataFrame) -> DataFrame:
+    """Legs with the snapped road node of each end (``src_node``, ``dst_node``)."""
     legs = leg_endpoints(stops, schools)
     ends = legs.select(F.col("from_lat").alias("latitude"), F.col("from_lon").alias("longitude")).unionByName(
         legs.select(F.col("to_lat").alias("latitude"), F.col("to_lon").alias("longitude"))).where(
@@ -130,10 +138,24 @@ def leg_shortest_paths(stops: DataFrame, schools: DataFrame, roads: DataFrame) -
                          F.col("node_id").alias("src_node"))
     dst = snapped.select(F.col("latitude").alias("to_lat"), F.col("longitude").alias("to_lon"),
                          F.col("node_id").alias("dst_node"))
-    with_nodes = legs.join(src, ["from_lat", "from_lon"], "left").join(dst, ["to_lat", "to_lon"], "left")
-    lengths = shortest_path_lengths(with_nodes.select("src_node", "dst_node"), roads.select("src", "dst", "length"))
-    out = with_nodes.join(lengths, ["src_node", "dst_node"], "left")
-    return out.select("path_id", F.col("leg_no").cast("int"), "src_node", "dst_node", "total_length")
+    return legs.join(src, ["from_lat", "from_lon"], "left").join(dst, ["to_lat", "to_lon"], "left")
+
+
+def route_geometry(stops: DataFrame, schools: DataFrame, roads: DataFrame) -> DataFrame:
+    """Road coordinates of every leg in drawing order: one row per path node.
+
+    Equally short paths are settled by the smaller predecessor node id. A
+    node listed at more than one position is drawn at the smallest one.
+    Legs without a road path (unreachable, or school unknown) give no rows.
+    """
+    legs = snapped_legs(stops, schools, roads)
+    paths = shortest_paths_with_nodes(legs.select("src_node", "dst_node"), roads.select("src", "dst", "length"))
+    points = legs.join(paths.where(F.col("path").isNotNull()), ["src_node", "dst_node"]).select(
+        "path_id", "leg_no", F.posexplode("path").alias("point_no", "node_id"))
+    where = road_nodes(roads).groupBy("node_id").agg(F.min(F.struct("node_lat", "node_lon")).alias("p"))
+    return points.join(where, "node_id").select(
+        "path_id", F.col("leg_no").cast("int"), (F.col("point_no") + 1).cast("int").alias("point_no"), "node_id",
+        F.col("p.node_lat").alias("latitude"), F.col("p.node_lon").alias("longitude"))
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -180,6 +202,12 @@ def nearest_road_node(spark: SparkSession, folder: str) -> DataFrame:
     return snapped.select("latitude", "longitude", "node_id", (F.col("distance_km") * 1000.0).alias("distance_m"))
 
 
+def route_geometry_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ordered road coordinates of every route, leg by leg."""
+    return route_geometry(_t(spark, folder, "bus_stops"), _t(spark, folder, "schools"),
+                          _t(spark, folder, "road_segments"))
+
+
 def route_leg_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Shortest road distance of every leg of every route, school leg last."""
     return leg_shortest_paths(_t(spark, folder, "bus_stops"), _t(spark, folder, "schools"),

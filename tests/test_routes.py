@@ -110,3 +110,29 @@ def test_leg_lengths_equal_dijkstra(spark, sf_dir):
             assert r.total_length != r.total_length or r.total_length is None
         else:
             assert abs(r.total_length - want) < 1e-6, (r.path_id, r.leg_no)
+
+
+def test_paths_follow_edges_and_match_lengths(spark):
+    from ductile.operators.graph import shortest_paths_with_nodes
+    edges = [(1, 2, 1.0), (2, 4, 1.0), (1, 3, 1.0), (3, 4, 1.0), (4, 5, 2.0), (5, 1, 1.0), (6, 7, 1.0)]
+    e = spark.createDataFrame(edges, "src bigint, dst bigint, length double")
+    p = spark.createDataFrame([(1, 4), (1, 5), (2, 2), (1, 7)], "src_node bigint, dst_node bigint")
+    got = {(r.src_node, r.dst_node): (r.total_length, r.path) for r in shortest_paths_with_nodes(p, e).collect()}
+    # Two equal ways into node 4: through 2 and through 3; the smaller predecessor wins.
+    assert got[(1, 4)] == (2.0, [1, 2, 4])
+    assert got[(1, 5)] == (4.0, [1, 2, 4, 5])
+    assert got[(2, 2)] == (0.0, [2])
+    assert got[(1, 7)] == (None, None)
+
+
+def test_route_geometry_is_a_chain_of_segments(spark, sf_dir):
+    geo = routes.route_geometry_job(spark, sf_dir).toPandas()
+    roads = spark.read.parquet(f"{sf_dir}/road_segments.parquet").select("src", "dst").toPandas()
+    edge_set = set(zip(roads["src"], roads["dst"]))
+    lengths = routes.route_leg_shortest_paths(spark, sf_dir).toPandas()
+    reachable = lengths[lengths["total_length"].notna()]
+    legs = geo.groupby(["path_id", "leg_no"])
+    assert len(legs) == len(reachable)
+    for _, g in legs:
+        nodes = list(g.sort_values("point_no")["node_id"])
+        assert all((a, b) in edge_set for a, b in zip(nodes, nodes[1:]))
