@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -24,8 +24,7 @@ def head_tail(df: DataFrame, order: Sequence[str], n: int = 5) -> DataFrame:
     desc = [F.col(c).desc_nulls_last() for c in order]
     head = df.orderBy(*asc).limit(n)
     tail = df.orderBy(*desc).limit(n)
-    from pyspark.sql import Window
-
+    # Numbering n rows per side: the windows run over the limited rows only.
     hw = Window.orderBy(*asc)
     tw = Window.orderBy(*desc)
     head = head.select(F.lit("head").alias("end"), F.row_number().over(hw).cast("int").alias("pos"), *order)
