@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from ductile.operators.clean import keyword_hits, keyword_search
+from ductile.operators.generate import request_grid
 from ductile.operators.windows import assign_row_ids, cumulative_daily_counts, first_per_key
 from ductile.session import new_output_dir
 from ductile.sources.readers import read_table, scan_csv_multiline, scan_or_empty
@@ -144,6 +145,30 @@ def listing_details(posts: DataFrame) -> DataFrame:
                          F.col("d.comments").alias("comments"))
 
 
+# Search URL pattern per board: keyword, page number.
+SEARCH_TEMPLATES = {
+    "autoboard": "https://autoboard.example/search?keyword=%s&page=%d",
+    "gallery": "https://gallery.example/search?s_keyword=%s&page=%d",
+    "bbs": "https://bbs.example/search?q=%s&page=%d",
+}
+
+
+def search_requests(posts: DataFrame, pages: int = 5) -> DataFrame:
+    """Search request URLs for every board and keyword seen, pages 1 to ``pages``."""
+    parts = [request_grid(posts.where(F.col("board") == b), "keyword", t, pages).select(
+        F.lit(b).alias("board"), "keyword", F.col("page").cast("int").alias("page"), "url")
+        for b, t in SEARCH_TEMPLATES.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def forum_search_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Search URLs to re-crawl every board for every keyword it was searched with."""
+    return search_requests(_posts(spark, folder))
+
+
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "board_posts")
 
@@ -237,6 +262,16 @@ SELECT post_date, daily_posts, sum(daily_posts) OVER (ORDER BY post_date) AS cum
 FROM (SELECT post_date, count(*) AS daily_posts FROM p WHERE post_date IS NOT NULL GROUP BY 1)
 """
 
+FORUM_SEARCH_REQUESTS_SQL = """
+WITH k AS (SELECT DISTINCT board, keyword FROM board_posts WHERE board IN ('autoboard', 'gallery', 'bbs')),
+p AS (SELECT CAST(unnest(range(1, 6)) AS INTEGER) AS page)
+SELECT k.board, k.keyword, p.page,
+  CASE k.board WHEN 'autoboard' THEN 'https://autoboard.example/search?keyword='
+               WHEN 'gallery' THEN 'https://gallery.example/search?s_keyword='
+               ELSE 'https://bbs.example/search?q=' END || url_encode(k.keyword) || '&page=' || p.page AS url
+FROM k, p
+"""
+
 FORUM_COMMENT_LINES_SQL = """
 WITH pieces AS (
   SELECT post_no, keyword, unnest(string_split(comments, ' | ')) AS piece,

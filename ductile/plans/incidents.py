@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from ductile.operators.generate import date_slices
 from ductile.operators.sets import append_by_name
 from ductile.session import new_output_dir
 from ductile.sources.readers import read_table
@@ -54,4 +55,30 @@ def incident_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_incidents(rows, "incidents", new_output_dir(spark, "incidents-table"))
 
 
+def scrape_slices(rows: DataFrame) -> DataFrame:
+    """Daily search slices covering each state's incident dates, first to last.
+
+    The dates of the table (``December 3, 2031``) give one inclusive range
+    per state; the range is cut into one-day slices, the unit in which the
+    incident search is re-run.
+    """
+    dated = rows.select("state", F.try_to_date("incident_date", "MMMM d, yyyy").alias("d")).where(
+        F.col("d").isNotNull())
+    ranges = dated.groupBy("state").agg(F.date_format(F.min("d"), "yyyy-MM-dd").alias("range_start"),
+                                        F.date_format(F.max("d"), "yyyy-MM-dd").alias("range_end"))
+    return date_slices(ranges, "range_start", "range_end", 1).select("state", "slice_start", "slice_end")
+
+
+def incident_date_slices(spark: SparkSession, folder: str) -> DataFrame:
+    """One-day search slices over each state's incident date range."""
+    return scrape_slices(read_table(spark, folder, "incidents"))
+
+
 INCIDENT_LOAD_SQL = "SELECT *, count(*) OVER () AS row_count FROM incidents"
+
+INCIDENT_DATE_SLICES_SQL = """
+WITH d AS (SELECT state, try_strptime(incident_date, '%B %-d, %Y')::DATE AS d FROM incidents),
+r AS (SELECT state, min(d) AS lo, max(d) AS hi FROM d WHERE d IS NOT NULL GROUP BY state)
+SELECT state, CAST(s AS DATE) AS slice_start, CAST(s AS DATE) AS slice_end
+FROM r, LATERAL (SELECT unnest(generate_series(lo::TIMESTAMP, hi::TIMESTAMP, INTERVAL 1 DAY)) AS s)
+"""

@@ -58,3 +58,9 @@ def test_keyword_folding_is_ascii_only(spark):
                         ("bbs", 3, "k", "ÉV", "", "", None)])
     hits = forum.keyword_search(df, ["title", "body"], ["EV"]) if hasattr(forum, "keyword_search") else None
     assert sorted(r.post_no for r in hits.collect()) == [1, 2]
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_search_requests_match_reference(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(forum.forum_search_requests(spark, folder), forum.FORUM_SEARCH_REQUESTS_SQL, folder)

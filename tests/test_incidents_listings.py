@@ -52,3 +52,9 @@ def test_geocode_best_rank_and_missing(spark):
                                 "address string, rank int, latitude double, longitude double")
     got = {r.house_id: (r.latitude, r.longitude) for r in listings.geocode_join(lst, gaz).collect()}
     assert got == {1: (2.0, 2.0), 2: (None, None)}
+
+
+@pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
+def test_date_slices_match_reference(spark, request, which):
+    folder = request.getfixturevalue(which)
+    assert_same_rows(incidents.incident_date_slices(spark, folder), incidents.INCIDENT_DATE_SLICES_SQL, folder)
