@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ductile.session import ensure_checkpoint_dir
+
 
 def present(c: str) -> Column:
     """The column with NaN turned into null, so both count as missing."""
@@ -79,10 +81,19 @@ def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, acc
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct non-null values per column (NaN is one value)."""
+    """Distinct non-null values per column (NaN is one value).
+
+    One small aggregate per column, combined with a union: each scans only
+    its own column and de-duplicates it with a partial aggregate, instead of
+    one aggregate that expands every row once per column.
+    """
     cols = list(cols or df.columns)
-    row = df.agg(*[F.count_distinct(F.col(c)).alias(f"c{i}__distinct_count") for i, c in enumerate(cols)])
-    return _stack(row, cols, ["distinct_count"], "column_name")
+    parts = [df.agg(F.count_distinct(F.col(c)).alias("distinct_count")).select(
+        F.lit(c).alias("column_name"), "distinct_count") for c in cols]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def group_sizes(df: DataFrame, keys: Sequence[str], out: str = "row_count") -> DataFrame:
@@ -266,8 +277,6 @@ def correlation_of_correlations(matrix: DataFrame) -> DataFrame:
     is bounded by the square of the number of profiled columns. It is
     checkpointed first so both sides read it instead of recomputing it.
     """
-    from ductile.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(matrix.sparkSession)
     matrix = matrix.checkpoint(eager=True)
     left = matrix.select(F.col("col_a").alias("a"), F.col("col_b").alias("x"), F.col("r").alias("rx"),
@@ -286,8 +295,6 @@ def pair_regressions(df: DataFrame, cols: Sequence[str], threshold: float = 0.7)
     Correlations and fits come from one set of pair moments (one row per
     pair), checkpointed so the table is scanned once for both.
     """
-    from ductile.session import ensure_checkpoint_dir
-
     ensure_checkpoint_dir(df.sparkSession)
     moments = pair_moments(df, cols, with_means=True).checkpoint(eager=True)
     pairs = strong_pairs(matrix_from_moments(moments), threshold)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from ductile.functions.scalar import decode_category
+from ductile.functions.scalar import decode_category, haversine_km
 from ductile.operators.graph import shortest_path_lengths, shortest_paths_with_nodes
 from ductile.operators.spatial import nearest_join, radius_join
 from ductile.operators.windows import consecutive_legs
@@ -45,7 +45,6 @@ def routes_serving(homes: DataFrame, stops: DataFrame, km: float = SERVICE_KM) -
     home_pos = geocoded_homes(homes)
     route_stops = stops.select("path_id", "stop_seq", "latitude", "longitude")
     rows = serving.join(home_pos, "house_id").join(route_stops, "path_id")
-    from ductile.functions.scalar import haversine_km
     return rows.select("house_id", "path_id", "stop_seq",
                        haversine_km("home_lat", "home_lon", "latitude", "longitude").alias("distance_km"))
 
