@@ -1,5 +1,5 @@
 """Row generators: search-request grids and date slices, expanded with
-``sequence`` + ``explode`` on the executors (no driver loops)."""
+``sequence`` + ``explode`` on the executors (no loops on the Spark driver)."""
 
 from __future__ import annotations
 

@@ -209,7 +209,7 @@ def forum_listing_detail_join(spark: SparkSession, folder: str) -> DataFrame:
     return listing_details(_posts(spark, folder))
 
 
-# ---- Reference SQL (DuckDB) -------------------------------------------------
+# ---- Expected results as SQL (DuckDB) -------------------------------------
 
 STAMP_SQL = """
 WITH s AS (

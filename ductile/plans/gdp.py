@@ -188,7 +188,7 @@ def sql_over_tables_default(spark: SparkSession, folder: str) -> DataFrame:
     return sql_over_history(spark, folder, REGION_TOTALS_STATEMENT)
 
 
-# Reference SQL for the reports, for DuckDB over the raw tables.
+# Expected results of the reports as SQL, for DuckDB over the raw tables.
 CLEAN_FORECASTS_SQL = """
 WITH lookup AS (SELECT country, min(region) AS region FROM country_regions GROUP BY country),
 clean AS (

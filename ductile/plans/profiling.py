@@ -114,7 +114,7 @@ def head_tail_rows(spark: SparkSession, folder: str) -> DataFrame:
     return head_tail(trips, trips.columns, n=5)
 
 
-# ---- Reference SQL (DuckDB) -------------------------------------------------
+# ---- Expected results as SQL (DuckDB) -------------------------------------
 
 TRIP_COLUMNS = [
     ("vendor_id", "int"), ("tpep_pickup_datetime", "timestamp_ntz"), ("tpep_dropoff_datetime", "timestamp_ntz"),

@@ -213,7 +213,7 @@ def route_leg_shortest_paths(spark: SparkSession, folder: str) -> DataFrame:
                               _t(spark, folder, "road_segments"))
 
 
-# ---- Reference SQL (DuckDB) -------------------------------------------------
+# ---- Expected results as SQL (DuckDB) -------------------------------------
 
 def _hav_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     a = (f"least(greatest(pow(sin(radians({lat2} - {lat1}) / 2), 2) + cos(radians({lat1})) * cos(radians({lat2})) "

@@ -103,7 +103,7 @@ def map_reduce_custom(spark: SparkSession, folder: str) -> DataFrame:
     return out.select(F.col("key").alias("word"), F.col("value").cast("bigint").alias("word_count"))
 
 
-# ---- Reference SQL (DuckDB) -------------------------------------------------
+# ---- Expected results as SQL (DuckDB) -------------------------------------
 
 TWEET_LABEL_COUNTS_SQL = """
 SELECT CASE target WHEN 0 THEN 'negative' WHEN 2 THEN 'neutral' ELSE 'positive' END AS label, count(*) AS tweet_count

@@ -97,7 +97,7 @@ def hourly_demand_temperature(spark: SparkSession, folder: str) -> DataFrame:
     return demand_by_hour(_weather(spark, folder), _clean(spark, folder))
 
 
-# ---- Reference SQL (DuckDB) -------------------------------------------------
+# ---- Expected results as SQL (DuckDB) -------------------------------------
 
 def _f_sql(c: str) -> str:
     return f"TRY_CAST(replace(replace(replace({c}, '°', ''), '+', ''), '−', '-') AS INTEGER)"

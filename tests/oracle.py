@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB running reference SQL over the same
+"""Compare a Spark result with DuckDB running the expected-result SQL over the same
 Parquet tables, ignoring row order."""
 
 from __future__ import annotations
@@ -61,7 +61,7 @@ def assert_same_rows(spark_df, sql: str, folder: str, digits: int = 9) -> int:
     right = duck_frame(sql, folder)
     assert list(left.columns) == list(right.columns), (list(left.columns), list(right.columns))
     lrows, rrows = normalized_rows(left, digits), normalized_rows(right, digits)
-    assert len(lrows) == len(rrows), f"row counts differ: spark {len(lrows)} vs reference {len(rrows)}"
+    assert len(lrows) == len(rrows), f"row counts differ: spark {len(lrows)} vs expected {len(rrows)}"
     for a, b in zip(lrows, rrows):
-        assert a == b, f"first difference:\n spark     {a}\n reference {b}"
+        assert a == b, f"first difference:\n spark     {a}\n expected  {b}"
     return len(lrows)

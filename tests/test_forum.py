@@ -19,7 +19,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), sql, folder)
 
@@ -61,6 +61,6 @@ def test_keyword_folding_is_ascii_only(spark):
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_search_requests_match_reference(spark, request, which):
+def test_search_requests_match_expected(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(forum.forum_search_requests(spark, folder), forum.FORUM_SEARCH_REQUESTS_SQL, folder)

@@ -16,7 +16,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql):
+def test_matches_expected_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), sql, folder)
 
@@ -55,6 +55,6 @@ def test_geocode_best_rank_and_missing(spark):
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_date_slices_match_reference(spark, request, which):
+def test_date_slices_match_expected(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(incidents.incident_date_slices(spark, folder), incidents.INCIDENT_DATE_SLICES_SQL, folder)

@@ -30,7 +30,7 @@ CASES = [
 
 @pytest.mark.parametrize("job,sql,digits", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, job, sql, digits):
+def test_matches_expected_sql(spark, request, which, job, sql, digits):
     folder = request.getfixturevalue(which)
     assert_same_rows(job(spark, folder), sql, folder, digits=digits)
 
