@@ -46,25 +46,46 @@ def map_reduce(
     reducer: Reducer,
     key_type: str = "string",
     value_type: str = "double",
+    chunk_rows: int = 1000,
+    fold_rows: int = 500_000,
 ) -> DataFrame:
     """Run ``mapper`` over ``df`` and fold each key's values with ``reducer``.
 
     Returns ``(key, value)``, one row per key. Select only the columns the
-    mapper needs before calling, so the scan stays pruned.
+    mapper needs before calling, so the scan stays pruned. The mapper sees
+    at most ``chunk_rows`` records at a time (records may expand to many
+    pairs, as long texts do), and the reduce side folds its buffered partial
+    values whenever ``fold_rows`` of them have arrived, so memory stays
+    bounded by those sizes plus one running value per key.
     """
     pair_schema = f"key {key_type}, value {value_type}"
 
+    def folded_stream(frames: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
+        acc: pd.DataFrame | None = None
+        buffer: list[pd.DataFrame] = []
+        held = 0
+        for frame in frames:
+            buffer.append(frame)
+            held += len(frame)
+            if held >= fold_rows:
+                acc = fold_pairs(pd.concat(([acc] if acc is not None else []) + buffer, ignore_index=True), reducer)
+                buffer, held = [], 0
+        if buffer or acc is not None:
+            acc = fold_pairs(pd.concat(([acc] if acc is not None else []) + buffer, ignore_index=True), reducer)
+        return acc
+
     def map_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            pairs = mapper(batch)
-            yield fold_pairs(pairs[["key", "value"]], reducer)
+            chunks = (fold_pairs(mapper(batch.iloc[i:i + chunk_rows])[["key", "value"]], reducer)
+                      for i in range(0, len(batch), chunk_rows))
+            out = folded_stream(chunks)
+            if out is not None:
+                yield out
 
     def reduce_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
-        for batch in batches:
-            acc = batch if acc is None else fold_pairs(pd.concat([acc, batch], ignore_index=True), reducer)
-        if acc is not None:
-            yield fold_pairs(acc, reducer)
+        out = folded_stream(batches)
+        if out is not None:
+            yield out
 
     mapped = df.mapInPandas(map_side, pair_schema)
     return mapped.repartition(F.col("key")).mapInPandas(reduce_side, pair_schema)

@@ -24,7 +24,7 @@ def parsed_rating(rating: str = "rating", ts: str = "ts") -> Column:
     A usable line has all four fields (``ts`` present) and a rating that,
     trimmed, is a plain decimal number. Values are not range-checked.
     """
-    text = F.trim(F.col(rating))
+    text = F.regexp_replace(F.col(rating), r"(?U)^\s+|\s+$", "")
     return F.when(F.col(ts).isNotNull() & text.rlike(DECIMAL_TEXT), text.cast("double"))
 
 
@@ -74,8 +74,9 @@ def category_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 _PARSED_SQL = """
 WITH p AS (SELECT item_id, category,
-  CASE WHEN ts IS NOT NULL AND regexp_full_match(trim(rating), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
-       THEN CAST(trim(rating) AS DOUBLE) END AS value
+  CASE WHEN ts IS NOT NULL AND regexp_full_match(regexp_replace(rating, '^\\s+|\\s+$', '', 'g'),
+                                                 '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+       THEN CAST(regexp_replace(rating, '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS value
   FROM item_ratings)
 """
 MOVIE_MEAN_RATINGS_SQL = _PARSED_SQL + """
