@@ -40,11 +40,16 @@ def stops_near_homes(homes: DataFrame, stops: DataFrame, km: float = SERVICE_KM)
 
 
 def routes_serving(homes: DataFrame, stops: DataFrame, km: float = SERVICE_KM) -> DataFrame:
-    """All stops, with distances, of every route that has a stop within ``km`` of a home."""
-    serving = stops_near_homes(homes, stops, km).select("house_id", "path_id").distinct()
-    home_pos = geocoded_homes(homes)
+    """All stops, with distances, of every route that has a stop within ``km`` of a home.
+
+    The (home, route) pairs come out of one radius join that keeps the home
+    position, so the homes are read and de-duplicated once.
+    """
+    near = radius_join(geocoded_homes(homes), stops.select("path_id", "latitude", "longitude"), km,
+                       point_latlon=("home_lat", "home_lon"))
+    serving = near.select("house_id", "home_lat", "home_lon", "path_id").distinct()
     route_stops = stops.select("path_id", "stop_seq", "latitude", "longitude")
-    rows = serving.join(home_pos, "house_id").join(route_stops, "path_id")
+    rows = serving.join(route_stops, "path_id")
     return rows.select("house_id", "path_id", "stop_seq",
                        haversine_km("home_lat", "home_lon", "latitude", "longitude").alias("distance_km"))
 
