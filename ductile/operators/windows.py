@@ -44,10 +44,13 @@ def cumulative_daily_counts(df: DataFrame, date: str, daily: str = "daily_posts"
     return per_day.withColumn(total, F.sum(daily).over(w))
 
 
-def assign_row_ids(df: DataFrame, order: Sequence[str], out: str = "row_id", start: int = 0,
+def assign_row_ids(df: DataFrame, order: Sequence[str | Column], out: str = "row_id", start: int = 0,
                    buckets: int | None = None) -> DataFrame:
     """Gap-free ids ``start + 1 .. start + N`` in ``order``, without one global window.
 
+    ``order`` holds column names (ascending) or sort expressions such as
+    ``F.col("x").desc()``.
+
     Rows are range-partitioned on the order columns and the bucketed data is
     checkpointed, so counting and numbering read the same rows. Each bucket
     is numbered on its own, then shifted by the number of rows in the
@@ -56,7 +59,7 @@ def assign_row_ids(df: DataFrame, order: Sequence[str], out: str = "row_id", sta
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) for c in order]
+    cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = (
         df.repartitionByRange(n, *cols)
         .withColumn("_bucket", F.spark_partition_id())

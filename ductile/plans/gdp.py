@@ -12,13 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from ductile.functions.scalar import is_digits, rescale, snapshot_stamp
 from ductile.operators.aggregates import collect_members
 from ductile.operators.clean import at_least, match_values
 from ductile.operators.joins import lookup_with_default, upsert_by_key
-from ductile.operators.windows import top_k_mean
+from ductile.operators.windows import assign_row_ids, top_k_mean
 from ductile.session import new_output_dir
 from ductile.sources.readers import read_table, sql_over_tables
 from ductile.sources.sinks import sink_json_map, sink_jsonl, table_append
@@ -82,14 +81,12 @@ def region_top5_mean(history: DataFrame, all_snapshots: bool = False) -> DataFra
 def ranking(history: DataFrame) -> DataFrame:
     """The latest snapshot sorted by GDP descending, then country, with positions.
 
-    A snapshot is one page's table (a few hundred economies), so the
-    position is a single ordered window over that snapshot only.
+    Positions are numbered over range buckets, so no single task has to
+    hold the whole snapshot.
     """
-    rows = latest_snapshot(history)
-    w = Window.orderBy(F.col("gdp_usd_billion").desc(), F.col("country").asc())
-    return rows.select(
-        F.row_number().over(w).cast("int").alias("position"), "country", "gdp_usd_billion", "region"
-    )
+    rows = latest_snapshot(history).select("country", "gdp_usd_billion", "region")
+    numbered = assign_row_ids(rows, [F.col("gdp_usd_billion").desc(), F.col("country").asc()], out="position")
+    return numbered.select(F.col("position").cast("int"), "country", "gdp_usd_billion", "region")
 
 
 def history_partition(df: DataFrame) -> DataFrame:
