@@ -85,7 +85,11 @@ def collect_members(df: DataFrame, group: str, member: str, order: str, out: str
 def concat_ordered(
     df: DataFrame, keys: Sequence[str], text: str, order: Sequence[str], sep: str, out: str = "texts"
 ) -> DataFrame:
-    """Join each group's texts with ``sep`` in ``order`` (``listagg`` semantics)."""
+    """Join each group's texts with ``sep`` in ``order`` (``listagg`` semantics).
+
+    Each group becomes one value in one task: use it for bounded groups
+    (a post's comments, a fixed-size sample per class), never for raw data.
+    """
     sort_struct = F.struct(*[F.col(o).alias(f"o{i}") for i, o in enumerate(order)], F.col(text).alias("t"))
     return df.groupBy(*keys).agg(
         F.array_join(F.transform(F.array_sort(F.collect_list(sort_struct)), lambda s: s["t"]), sep).alias(out),

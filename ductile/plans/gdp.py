@@ -98,7 +98,9 @@ def load_snapshots(clean: DataFrame, history_path: str, jsonl_path: str) -> Data
     """Append clean rows to the history (created on first use), partitioned by
     snapshot, write a JSON-lines copy, and return the stored history."""
     rows = clean.select(*HISTORY_COLUMNS)
-    table_append(history_partition(rows), history_path, partition_by=["snapshot_id"])
+    # One writer task per snapshot: each partition folder gets one file, not one per input task.
+    keyed = history_partition(rows)
+    table_append(keyed.repartition("snapshot_id"), history_path, partition_by=["snapshot_id"])
     sink_jsonl(rows, jsonl_path)
     spark = clean.sparkSession
     return spark.read.parquet(history_path).select(*HISTORY_COLUMNS)

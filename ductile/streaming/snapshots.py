@@ -31,7 +31,8 @@ def write_snapshot_batch(batch: DataFrame, regions: DataFrame, history_path: str
     """Clean one batch and replace the history partitions of the snapshots it holds."""
     clean = clean_forecasts(batch, regions).dropDuplicates(["snapshot", "row_pos"])
     rows = clean.select(*STREAM_COLUMNS).withColumn("snapshot_id", F.date_format("snapshot", "yyyyMMddHHmmss"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # One writer task per snapshot, so a partition folder holds one file.
+    (rows.repartition("snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_id").parquet(history_path))
 
 
