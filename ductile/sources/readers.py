@@ -81,7 +81,6 @@ def scan_csv_positional(
     path: str,
     names: Mapping[int, str],
     encoding: str = "ISO-8859-1",
-    field_count: int | None = None,
 ) -> DataFrame:
     """Headerless CSV: keep only the fields at the given positions, named.
 
