@@ -61,3 +61,29 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> str:
+    """Put this package on every executor's Python path.
+
+    Jobs that run Python inside tasks (page extraction, map/reduce, road
+    searches) need ``ductile`` importable on the executors. When it is not
+    installed there, this zips the package into a new folder under the
+    shared folder and adds the archive with ``addPyFile``. Returns the
+    archive path. For a remote shared folder, pass the package with
+    ``spark-submit --py-files`` instead.
+    """
+    import shutil
+
+    import ductile
+
+    package_dir = os.path.dirname(os.path.abspath(ductile.__file__))
+    target = new_output_dir(spark, "pyfiles")
+    if "://" in target and not target.startswith("file:"):
+        raise RuntimeError("the shared folder is remote; ship the package with spark-submit --py-files")
+    target = target.removeprefix("file:")
+    os.makedirs(target, exist_ok=True)
+    archive = shutil.make_archive(os.path.join(target, "ductile"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="ductile")
+    spark.sparkContext.addPyFile(archive)
+    return archive

@@ -102,3 +102,12 @@ def test_set_and_sort_helpers(spark):
     from pyspark.sql import functions as F
     rows = sort_rows(spark.createDataFrame([(None,), (2,), (1,)], "k int"), [F.col("k").asc_nulls_last()]).collect()
     assert [r.k for r in rows] == [1, 2, None]
+
+
+def test_ship_package_builds_an_importable_archive(spark):
+    import zipfile
+
+    from ductile.session import ship_package
+    archive = ship_package(spark)
+    names = zipfile.ZipFile(archive).namelist()
+    assert "ductile/__init__.py" in names and "ductile/operators/html.py" in names
