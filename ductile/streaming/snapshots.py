@@ -10,6 +10,8 @@ partitions: the history never loses or doubles a snapshot.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,7 +54,8 @@ def snapshot_stream(
     ``available_now=True`` processes what is there and stops (a scheduled
     run); otherwise a batch runs every ``interval``. After each batch the
     reports (economies over 100 billion, regional top-five means) are
-    written under ``reports_dir/batch=<id>/``, each batch to its own folder.
+    written under ``reports_dir/batch=<id>/<report>/attempt=<uuid>``: a
+    re-run batch adds a new attempt folder instead of deleting the old one.
     """
     regions = regions.select("region", "country")
 
@@ -60,8 +63,9 @@ def snapshot_stream(
         write_snapshot_batch(batch, regions, history_path)
         if reports_dir is not None:
             hist = read_history(batch.sparkSession, history_path)
-            over_100b(hist).write.mode("overwrite").parquet(f"{reports_dir}/batch={batch_id}/over_100b")
-            region_top5_mean(hist).write.mode("overwrite").parquet(f"{reports_dir}/batch={batch_id}/top5_mean")
+            attempt = uuid.uuid4().hex[:12]
+            over_100b(hist).write.parquet(f"{reports_dir}/batch={batch_id}/over_100b/attempt={attempt}")
+            region_top5_mean(hist).write.parquet(f"{reports_dir}/batch={batch_id}/top5_mean/attempt={attempt}")
 
     stream = spark.readStream.schema(source_schema).parquet(source_dir)
     writer = stream.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)

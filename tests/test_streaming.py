@@ -32,7 +32,7 @@ def test_snapshot_stream_replaces_redelivered_snapshots(spark, tmp_path):
     assert rows == [(t1, 1, 150.0, "R"), (t1, 2, 0.01, "Other"), (t2, 0, 160.0, "R")]
     batches = sorted(os.listdir(rep))
     assert batches == ["batch=0", "batch=1"]
-    top = spark.read.parquet(f"{rep}/batch=1/top5_mean").collect()
+    top = spark.read.parquet(f"{rep}/batch=1/top5_mean").drop("attempt").collect()
     assert {r.region: r.avg_gdp_usd_billion for r in top} == {"R": 160.0}
 
 
