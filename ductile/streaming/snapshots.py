@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from ductile.plans.gdp import clean_forecasts, over_100b, region_top5_mean
+from ductile.session import ensure_checkpoint_dir
 
 HISTORY_SCHEMA = ("snapshot timestamp_ntz, row_pos int, country string, gdp_usd_billion double, year string, "
                   "region string, snapshot_id string")
@@ -30,9 +32,29 @@ def read_history(spark: SparkSession, history_path: str) -> DataFrame:
 
 
 def write_snapshot_batch(batch: DataFrame, regions: DataFrame, history_path: str) -> None:
-    """Clean one batch and replace the history partitions of the snapshots it holds."""
+    """Clean one batch and rewrite the history partitions of the snapshots it holds.
+
+    Rows already stored for those snapshots are merged in first (a batch row
+    wins over a stored row with the same ``(snapshot, row_pos)``), so a
+    re-delivered snapshot is replaced and a snapshot split over several
+    files is still stored whole. The merge is checkpointed before the
+    partitions are overwritten, since Spark cannot overwrite what it reads.
+    """
+    spark = batch.sparkSession
+    ensure_checkpoint_dir(spark)
     clean = clean_forecasts(batch, regions).dropDuplicates(["snapshot", "row_pos"])
     rows = clean.select(*STREAM_COLUMNS).withColumn("snapshot_id", F.date_format("snapshot", "yyyyMMddHHmmss"))
+    try:
+        stored = spark.read.schema(HISTORY_SCHEMA).parquet(history_path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc.getCondition() or exc):
+            raise
+        stored = None
+    if stored is not None:
+        touched = rows.select("snapshot_id").distinct()
+        kept = (stored.join(touched, "snapshot_id", "left_semi")
+                .join(rows.select("snapshot", "row_pos"), ["snapshot", "row_pos"], "left_anti"))
+        rows = rows.unionByName(kept.select(*rows.columns)).checkpoint(eager=True)
     # One writer task per snapshot, so a partition folder holds one file.
     (rows.repartition("snapshot_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_id").parquet(history_path))

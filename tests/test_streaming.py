@@ -51,3 +51,16 @@ def test_append_stream_exactly_once_across_restarts(spark, small_dir, tmp_path):
     _run(append_stream(spark, src, posts.schema, hist, ck))
     assert sorted(map(tuple, read_appended(spark, hist).collect()), key=repr) == sorted(
         map(tuple, posts.collect()), key=repr)
+
+
+def test_snapshot_split_over_two_files_is_stored_whole(spark, tmp_path):
+    t1 = dt.datetime(2031, 12, 1, 5, 0)
+    schema = "fetched_at timestamp_ntz, row_pos int, country string, forecast string"
+    regions = spark.createDataFrame([("R", "A")], "region string, country string")
+    src, hist, ck = (str(tmp_path / n) for n in ("in", "hist", "ck"))
+    spark.createDataFrame([(t1, 1, "A", "150000")], schema).write.mode("append").parquet(src)
+    _run(snapshot_stream(spark, src, schema, regions, hist, ck))
+    spark.createDataFrame([(t1, 2, "B", "250000"), (t1, 1, "A", "150000")], schema).write.mode("append").parquet(src)
+    _run(snapshot_stream(spark, src, schema, regions, hist, ck))
+    rows = sorted((r.row_pos, r.country) for r in read_history(spark, hist).collect())
+    assert rows == [(1, "A"), (2, "B")]
