@@ -39,7 +39,7 @@ def valid_fares(df: DataFrame, ts: str, miles: str, fare: str) -> DataFrame:
     """Rows with a timestamp, positive miles and a positive fare.
 
     Spark orders NaN above every number, so NaN passes ``> 0`` and counts as
-    present, as in the original check.
+    present: a NaN fare passes this check.
     """
     return df.where(
         F.col(ts).isNotNull()
