@@ -64,3 +64,16 @@ def test_keyword_folding_is_ascii_only(spark):
 def test_search_requests_match_expected(spark, request, which):
     folder = request.getfixturevalue(which)
     assert_same_rows(forum.forum_search_requests(spark, folder), forum.FORUM_SEARCH_REQUESTS_SQL, folder)
+
+
+def test_listing_details_equal_a_direct_computation(spark, odd_dir):
+    posts = spark.read.parquet(f"{odd_dir}/board_posts.parquet")
+    got = forum.listing_details(posts).toPandas()
+    pdf = posts.toPandas()
+    fetched = pdf[pdf["body"].str.len() > 0].sort_values("crawled_at").groupby("post_url").head(1)
+    detail = {r.post_url: (r.posted, r.body) for r in fetched.itertuples()}
+    assert len(got) == len(pdf)
+    for r in got.itertuples():
+        assert r.fetched == (r.post_url in detail)
+        if r.fetched:
+            assert (r.posted, r.body) == detail[r.post_url]

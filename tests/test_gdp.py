@@ -81,3 +81,13 @@ def test_region_upsert_replaces_whole_lists(spark, tmp_path):
     out = gdp.merge_region_lists(old, upd, str(tmp_path / "merged"))
     assert sorted(tuple(r) for r in out.collect()) == [
         ("Arctic", "Polar Station", 0), ("Asia", "Y", 0), ("Europe", "Z", 0)]
+
+
+def test_sql_entry_matches_duckdb_and_raises(spark, sf_dir):
+    from pyspark.errors import AnalysisException
+    sql = gdp.CLEAN_FORECASTS_SQL + (
+        ", gdp_history AS (SELECT country, gdp_usd_billion, year, region, snapshot FROM clean) "
+        + gdp.REGION_TOTALS_STATEMENT)
+    assert_same_rows(gdp.sql_over_tables_default(spark, sf_dir), sql, sf_dir, digits=7)
+    with pytest.raises(AnalysisException):
+        gdp.sql_over_history(spark, sf_dir, "SELECT no_such_column FROM gdp_history")
