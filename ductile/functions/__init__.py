@@ -3,6 +3,7 @@
 from ductile.functions.scalar import (
     ascii_lower,
     celsius_from_fahrenheit,
+    date_parts,
     day_period,
     decode_category,
     duration_minutes,
@@ -21,6 +22,7 @@ from ductile.functions.scalar import (
 __all__ = [
     "ascii_lower",
     "celsius_from_fahrenheit",
+    "date_parts",
     "day_period",
     "decode_category",
     "duration_minutes",

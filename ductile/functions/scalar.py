@@ -39,6 +39,11 @@ def duration_minutes(start: ColumnOrName, end: ColumnOrName) -> Column:
     return (F.unix_timestamp(_col(end)) - F.unix_timestamp(_col(start))) / F.lit(60.0)
 
 
+def date_parts(ts: ColumnOrName) -> tuple[Column, Column]:
+    """Hour of day (0-23) and calendar date of a timestamp."""
+    return F.hour(_col(ts)), F.to_date(_col(ts))
+
+
 def is_digits(c: ColumnOrName) -> Column:
     """True for one or more ASCII digits and nothing else."""
     return _col(c).rlike("^[0-9]+$")

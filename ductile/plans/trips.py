@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ductile.functions.scalar import DAY_PERIODS, day_period, duration_minutes
+from ductile.functions.scalar import DAY_PERIODS, date_parts, day_period, duration_minutes
 from ductile.operators.aggregates import hourly_counts, peak_hour, period_totals, trip_averages
 from ductile.operators.clean import drop_incomplete, valid_fares, valid_trips
 from ductile.session import new_output_dir
@@ -30,13 +30,14 @@ def clean_trips(raw: DataFrame) -> DataFrame:
     kept = valid_trips(drop_incomplete(raw), PICKUP, DROPOFF, "trip_distance")
     return kept.withColumns({
         "trip_duration": duration_minutes(PICKUP, DROPOFF),
-        "pickup_hour": F.hour(PICKUP),
+        "pickup_hour": date_parts(PICKUP)[0],
     })
 
 
 def daily_period_counts(trips: DataFrame, date_col: str = "trip_date") -> DataFrame:
     """Clean trips per pickup date, one count column per day period."""
-    tagged = trips.select(F.to_date(PICKUP).alias(date_col), day_period(F.hour(PICKUP)).alias("_period"))
+    hour, date = date_parts(PICKUP)
+    tagged = trips.select(date.alias(date_col), day_period(hour).alias("_period"))
     return period_totals(tagged, date_col, "_period", PERIOD_NAMES)
 
 
