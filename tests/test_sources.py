@@ -111,3 +111,11 @@ def test_ship_package_builds_an_importable_archive(spark):
     archive = ship_package(spark)
     names = zipfile.ZipFile(archive).namelist()
     assert "ductile/__init__.py" in names and "ductile/operators/html.py" in names
+
+
+def test_command_line_runner_writes_a_job_result(spark, small_dir, tmp_path):
+    from ductile.__main__ import main
+    out = str(tmp_path / "peak")
+    main(["plans.trips:taxi_peak_hour", small_dir, "--out", out])
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1 and 0 <= rows[0].hour <= 23
