@@ -28,7 +28,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ductile.session import ensure_checkpoint_dir
+from ductile.session import ensure_checkpoint_dir, ensure_importable
 
 BROADCAST_EDGES = 2_000_000
 
@@ -96,6 +96,7 @@ def _dijkstra_paths(indptr, heads, weights, source: int, targets: set[int]) -> d
 
 
 def _broadcast_graph(spark, e: DataFrame):
+    ensure_importable(spark)
     # The edge count was checked against the broadcast limit by the caller.
     edges = e.toPandas()
     nodes = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]))

@@ -24,6 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ductile.session import ensure_importable
+
 Mapper = Callable[[pd.DataFrame], pd.DataFrame]
 Reducer = Callable[[object, pd.Series], object] | str
 
@@ -58,6 +60,7 @@ def map_reduce(
     values whenever ``fold_rows`` of them have arrived, so memory stays
     bounded by those sizes plus one running value per key.
     """
+    ensure_importable(df.sparkSession)
     pair_schema = f"key {key_type}, value {value_type}"
 
     def folded_stream(frames: Iterator[pd.DataFrame]) -> pd.DataFrame | None:

@@ -87,3 +87,23 @@ def ship_package(spark: SparkSession) -> str:
                                   root_dir=os.path.dirname(package_dir), base_dir="ductile")
     spark.sparkContext.addPyFile(archive)
     return archive
+
+
+_SHIPPED: set[str] = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make ``ductile`` importable in this session's Python workers, once.
+
+    Called by every operator that runs Python inside tasks. With a remote
+    shared folder the package must already be installed on the executors
+    or passed with ``--py-files``.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    try:
+        ship_package(spark)
+    except RuntimeError:
+        pass
+    _SHIPPED.add(app)
