@@ -119,3 +119,13 @@ def test_command_line_runner_writes_a_job_result(spark, small_dir, tmp_path):
     main(["plans.trips:taxi_peak_hour", small_dir, "--out", out])
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 1 and 0 <= rows[0].hour <= 23
+
+
+def test_package_is_shipped_once_per_session(spark):
+    from ductile import session
+    session.ensure_importable(spark)
+    app = spark.sparkContext.applicationId
+    assert app in session._SHIPPED
+    before = set(session._SHIPPED)
+    session.ensure_importable(spark)
+    assert session._SHIPPED == before
