@@ -47,6 +47,8 @@ SHORT_WORD = 64
 NO_MERGE = 1 << 40
 # Tokens decoded at once.
 STRETCH_TOKENS = 1_000_000
+# Rows per result batch.
+ROWS_OUT = 500
 
 
 def byte_symbols() -> dict[str, int]:
@@ -290,63 +292,65 @@ def load(path: str) -> ByteBPE:
     return ByteBPE(path)
 
 
-def map_column(df: DataFrame, id_col: str, column: str, out: str, kind: str,
-               values: Callable[[pa.Array], pa.Array], keep: bool = False) -> DataFrame:
-    """(id, ``out``) with ``out = values(column)``, worked out batch by batch in Python tasks.
+def map_texts(df: DataFrame, id_col: str, column: str, out: dict[str, str],
+              values: Callable[[pa.Array], list[pa.Array]]) -> DataFrame:
+    """(id, columns ``out`` by type) with the columns ``values(column)``, worked out in Python tasks.
 
-    ``keep`` returns ``column`` as well.
+    Results leave in small batches, so a task holds few of them.
     """
     ensure_importable(df.sparkSession)
+    names = [id_col, *out]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            old = [batch.column(1)] if keep else []
-            yield pa.RecordBatch.from_arrays([batch.column(0), *old, values(batch.column(1))], names=names)
+            for start in range(0, batch.num_rows, ROWS_OUT):
+                part = batch.slice(start, ROWS_OUT)
+                yield pa.RecordBatch.from_arrays([part.column(0), *values(part.column(1))], names=names)
 
-    kept = [column] if keep else []
-    names = [id_col, *kept, out]
-    schema = ", ".join([f"`{c}` {df.schema[c].dataType.simpleString()}" for c in (id_col, *kept)] + [f"`{out}` {kind}"])
+    schema = ", ".join([f"`{id_col}` {df.schema[id_col].dataType.simpleString()}", *(f"`{c}` {t}" for c, t in out.items())])
     return df.select(F.col(id_col).alias("id"), F.col(column).alias("value")).mapInArrow(run, schema)
 
 
-def encode(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: the id column and ``ids``, little-endian unsigned 32-bit integers.
 
     ``tokenizer`` is the path of a byte-level BPE JSON file that every
-    executor can read. Null and empty texts have no tokens (empty ``ids``);
-    repeated rows give repeated results; other columns are left out. The
-    plan is one scan without a shuffle.
+    executor can read. ``decoded`` adds the text that the ids stand for.
+    Null and empty texts have no tokens (empty ``ids``); repeated rows give
+    repeated results; other columns are left out. The plan is one scan
+    without a shuffle.
     """
-    def values(texts: pa.Array) -> pa.Array:
+    def values(texts: pa.Array) -> list[pa.Array]:
+        bpe = load(tokenizer)
         parts: list[list[np.ndarray]] = [[] for _ in range(len(texts))]
-        for row, ids in load(tokenizer).encode(texts):
+        for row, ids in bpe.encode(texts):
             parts[row].append(ids)
-        return pa.array([b"".join(p) for p in parts], pa.binary())
+        whole = [p[0] if len(p) == 1 else np.concatenate(p) for p in parts]
+        columns = [pa.array([ids.tobytes() for ids in whole], pa.binary())]
+        return [*columns, pa.array(map(bpe.decode, whole), pa.string())] if decoded else columns
 
-    return map_column(df, id_col, text_col, "ids", "binary", values)
+    return map_texts(df, id_col, text_col, {"ids": "binary"} | ({"decoded": "string"} if decoded else {}), values)
 
 
-def decode(df: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: str = "ids",
-           keep_ids: bool = False) -> DataFrame:
+def decode(df: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: str = "ids") -> DataFrame:
     """Text of every row's token ids, special tokens included: the id column and ``text``.
 
     Bytes that form no character become U+FFFD. Null ids give a null text.
-    ``keep_ids`` returns the ids as well.
     """
-    def values(rows: pa.Array) -> pa.Array:
+    def values(rows: pa.Array) -> list[pa.Array]:
         bpe = load(tokenizer)
-        return pa.array([bpe.decode(np.frombuffer(ids.as_buffer(), "<u4")) if ids.is_valid else None
-                         for ids in rows], pa.string())
+        return [pa.array([bpe.decode(np.frombuffer(ids.as_buffer(), "<u4")) if ids.is_valid else None for ids in rows],
+                         pa.string())]
 
-    return map_column(df, id_col, ids_col, "text", "string", values, keep_ids)
+    return map_texts(df, id_col, ids_col, {"text": "string"}, values)
 
 
 def token_counts(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Number of tokens of every whole text: the id column and ``n_tokens``; none for null and empty texts."""
-    def values(texts: pa.Array) -> pa.Array:
+    def values(texts: pa.Array) -> list[pa.Array]:
         counts = np.zeros(len(texts), np.int64)
         for row, ids in load(tokenizer).encode(texts):
             counts[row] += len(ids)
-        return pa.array(counts)
+        return [pa.array(counts)]
 
-    return map_column(df, id_col, text_col, "n_tokens", "bigint", values)
+    return map_texts(df, id_col, text_col, {"n_tokens": "bigint"}, values)

@@ -86,11 +86,9 @@ def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(docs: DataFrame) -> DataFrame:
     """Number of tokens, digest of the ids and digest of the decoded text of every document."""
-    path = tokenizer(BYTE_BPE)
-    ids = bpe.encode(docs, path)
-    return bpe.decode(ids, path, keep_ids=True).select(
+    return bpe.encode(docs, tokenizer(BYTE_BPE), decoded=True).select(
         "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"))
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

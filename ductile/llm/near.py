@@ -120,8 +120,8 @@ def _common(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.n
         grid = np.zeros((len(used), width), bool)
         grid[row[a:b], column[a:b] - start] = True
         bits = np.packbits(grid, axis=1).view(np.uint64)
-        for i in range(0, len(left), 65536):
-            pair = slice(i, i + 65536)
+        for i in range(0, len(left), 16384):
+            pair = slice(i, i + 16384)
             common[pair] += np.bitwise_count(bits[place[0][pair]] & bits[place[1][pair]]).sum(axis=1, dtype=np.int64)
     return common
 

@@ -3,8 +3,8 @@ distinct piece once, and gather the token ids of every text.
 
 A piece is a stretch of text that no token crosses. Natural text repeats its
 pieces, so a worker keeps the ids of the pieces it has seen and the encoder
-runs only for new ones. The memo is emptied when it is full, so a worker's
-memory does not grow with its input.
+runs only for new ones. The memo forgets pieces not used for long, so a
+worker's memory does not grow with its input.
 """
 
 from __future__ import annotations
@@ -14,30 +14,36 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Most pieces a worker remembers, and characters of text handled at once.
-MEMO_PIECES = 1_000_000
-STRETCH_CHARS = 4_000_000
+# Pieces per generation of the memo, and characters of text handled at once.
+MEMO_PIECES = 250_000
+STRETCH_CHARS = 1_000_000
 
 
 class PieceMemo:
     """Token ids of pieces, encoding only pieces not seen lately.
 
-    ``encode`` maps a list of pieces to one little-endian uint32 byte string each.
+    ``encode`` maps a list of pieces to one little-endian uint32 byte string
+    each. Pieces are kept in two generations; when the younger is full, the
+    older is forgotten, and pieces still in use have moved on by then.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = MEMO_PIECES) -> None:
         self.encode, self.limit = encode, limit
-        self.known: dict[str, bytes] = {}
+        self.young: dict[str, bytes] = {}
+        self.old: dict[str, bytes] = {}
 
     def ids(self, pieces: list[str]) -> list[bytes]:
-        known = self.known
-        new = [p for p in pieces if p not in known]
-        if new:
-            if len(known) + len(new) > self.limit:
-                known.clear()
-                new = pieces
-            known.update(zip(new, self.encode(new), strict=True))
-        return [known[p] for p in pieces]
+        found = list(map(self.young.get, pieces))
+        absent = [i for i, ids in enumerate(found) if ids is None]
+        if absent:
+            recalled = [self.old.get(pieces[i]) for i in absent]
+            new = [pieces[i] for i, ids in zip(absent, recalled, strict=True) if ids is None]
+            encoded = iter(self.encode(new))
+            if len(self.young) + len(absent) > self.limit:
+                self.old, self.young = self.young, {}
+            for i, ids in zip(absent, recalled, strict=True):
+                found[i] = self.young[pieces[i]] = next(encoded) if ids is None else ids
+        return found
 
 
 def gather(index: np.ndarray, ids: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

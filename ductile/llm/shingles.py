@@ -10,7 +10,7 @@ import pyarrow as pa
 # Words per shingle, MinHash values per text, and bytes of text hashed at once.
 WORDS = 5
 HASHES = 128
-STRETCH_BYTES = 4_000_000
+STRETCH_BYTES = 1_000_000
 
 _RANDOM = np.random.Generator(np.random.PCG64(20_240_501))
 _PLACE = _RANDOM.integers(0, 2**64, WORDS, np.uint64) | np.uint64(1)
