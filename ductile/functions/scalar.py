@@ -46,7 +46,7 @@ def date_parts(ts: ColumnOrName) -> tuple[Column, Column]:
 
 def is_digits(c: ColumnOrName) -> Column:
     """True for one or more ASCII digits and nothing else."""
-    return _col(c).rlike("^[0-9]+$")
+    return _col(c).rlike(r"^[0-9]+\z")
 
 
 def rescale(c: ColumnOrName, divisor: float = 1000.0, digits: int = 2) -> Column:

@@ -98,7 +98,7 @@ def concat_ordered(
 
 
 # A letter or digit, then one or more letters, digits or apostrophes.
-TERM_PATTERN = r"[\p{L}\p{N}][\p{L}\p{N}']+"
+TERM_PATTERN = r"[\p{L}\p{Nd}][\p{L}\p{Nd}']+"
 
 
 def top_terms(

@@ -1,24 +1,20 @@
 """Caller-supplied map and reduce code, run as Spark stages.
 
 The mapper turns a pandas batch of input rows into ``(key, value)`` rows
-(zero or more per record). The reducer folds a key's values into one value
-of the same type. It must be associative and commutative, like a Hadoop
-combiner, because it runs twice:
-
-1. inside each map batch (map-side combine), so a batch emits at most one
-   row per key, however many records it holds for that key;
-2. after a hash shuffle on the key, folding the partial values of each key
-   batch by batch, so a task keeps one running value per key it owns.
-
-A hot key therefore reaches its reduce task as one partial value per map
-batch, never as its raw records. The reducer is either a callable
-``(key, values: pandas.Series) -> value`` or the name of a pandas
-aggregation (``"sum"``, ``"min"``, ``"max"``), which runs vectorised.
+(zero or more per record). The reducer sees every key once, with all its
+values, and may be any function of them, a mean or a median too.
+
+Values of a key reach the reducer as an iterator over sorted input, so a
+task holds one batch of rows however many keys or values it owns. Where
+partial results can be merged (sums, smallest values, counts), a combiner
+does so inside each map batch; a hot key then reaches its reduce task as one
+value per map batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -27,19 +23,38 @@ from pyspark.sql import functions as F
 from ductile.session import ensure_importable
 
 Mapper = Callable[[pd.DataFrame], pd.DataFrame]
-Reducer = Callable[[object, pd.Series], object] | str
+Reducer = Callable[[object, Iterator], object] | str
 
 
-def fold_pairs(pairs: pd.DataFrame, reducer: Reducer) -> pd.DataFrame:
-    """One ``(key, value)`` row per key of ``pairs``, values folded by ``reducer``."""
-    if pairs.empty:
-        return pairs[["key", "value"]].iloc[0:0]
-    grouped = pairs.groupby("key", sort=False, dropna=False)["value"]
-    if isinstance(reducer, str):
-        out = grouped.agg(reducer)
-        return pd.DataFrame({"key": out.index, "value": out.to_numpy()})
-    rows = [(k, reducer(k, v)) for k, v in grouped]
-    return pd.DataFrame(rows, columns=["key", "value"])
+def combine_pairs(pairs: pd.DataFrame, how: str) -> pd.DataFrame:
+    """One ``(key, value)`` row per key of ``pairs``, values merged by a pandas aggregation."""
+    merged = pairs.groupby("key", sort=False, dropna=False)["value"].agg(how)
+    return pd.DataFrame({"key": merged.index, "value": merged.to_numpy()})
+
+
+def _merged_runs(batches: Iterator[pd.DataFrame], how: str) -> Iterator[pd.DataFrame]:
+    """Merge sorted pairs batch by batch; a batch's last key waits for the next batch."""
+    last: pd.DataFrame | None = None
+    for batch in batches:
+        if len(batch):
+            merged = combine_pairs(batch if last is None else pd.concat([last, batch], ignore_index=True), how)
+            yield merged.iloc[:-1]
+            last = merged.iloc[-1:]
+    if last is not None:
+        yield last
+
+
+def _reduced_runs(batches: Iterator[pd.DataFrame], reducer: Callable, rows_out: int = 10_000) -> Iterator[pd.DataFrame]:
+    """Call the reducer for every run of equal keys in sorted pairs."""
+    pairs = ((None if pd.isna(k) else k, v) for batch in batches for k, v in zip(batch["key"], batch["value"], strict=True))
+    out = []
+    for key, run in groupby(pairs, key=lambda pair: pair[0]):
+        out.append((key, reducer(key, (value for _, value in run))))
+        if len(out) == rows_out:
+            yield pd.DataFrame(out, columns=["key", "value"])
+            out = []
+    if out:
+        yield pd.DataFrame(out, columns=["key", "value"])
 
 
 def map_reduce(
@@ -48,47 +63,36 @@ def map_reduce(
     reducer: Reducer,
     key_type: str = "string",
     value_type: str = "double",
+    combiner: str | None = None,
+    result_type: str | None = None,
     chunk_rows: int = 1000,
-    fold_rows: int = 500_000,
 ) -> DataFrame:
-    """Run ``mapper`` over ``df`` and fold each key's values with ``reducer``.
-
-    Returns ``(key, value)``, one row per key. Select only the columns the
-    mapper needs before calling, so the scan stays pruned. The mapper sees
-    at most ``chunk_rows`` records at a time (records may expand to many
-    pairs, as long texts do), and the reduce side folds its buffered partial
-    values whenever ``fold_rows`` of them have arrived, so memory stays
-    bounded by those sizes plus one running value per key.
+    """Run ``mapper`` over ``df`` and ``reducer`` over all values of each key.
+
+    Returns ``(key, value)``, one row per key; a null key is a key. The
+    reducer is called as ``reducer(key, values)`` with an iterator, in no
+    particular order of values, or is the name of a pandas aggregation that
+    merges its own results (``"sum"``, ``"min"``, ``"max"``), which also
+    combines. ``combiner`` names such an aggregation to run on the mapped
+    pairs before a reducer function. ``result_type`` is the reducer's type
+    where it differs from the values'.
+
+    Select only the columns the mapper needs before calling, so the scan
+    stays pruned. The mapper sees at most ``chunk_rows`` records at a time.
     """
     ensure_importable(df.sparkSession)
-    pair_schema = f"key {key_type}, value {value_type}"
-
-    def folded_stream(frames: Iterator[pd.DataFrame]) -> pd.DataFrame | None:
-        acc: pd.DataFrame | None = None
-        buffer: list[pd.DataFrame] = []
-        held = 0
-        for frame in frames:
-            buffer.append(frame)
-            held += len(frame)
-            if held >= fold_rows:
-                acc = fold_pairs(pd.concat(([acc] if acc is not None else []) + buffer, ignore_index=True), reducer)
-                buffer, held = [], 0
-        if buffer or acc is not None:
-            acc = fold_pairs(pd.concat(([acc] if acc is not None else []) + buffer, ignore_index=True), reducer)
-        return acc
+    merge = reducer if isinstance(reducer, str) else combiner
 
     def map_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            chunks = (fold_pairs(mapper(batch.iloc[i:i + chunk_rows])[["key", "value"]], reducer)
-                      for i in range(0, len(batch), chunk_rows))
-            out = folded_stream(chunks)
-            if out is not None:
-                yield out
+            mapped = [mapper(batch.iloc[i:i + chunk_rows])[["key", "value"]] for i in range(0, len(batch), chunk_rows)]
+            if merge:
+                mapped = [combine_pairs(pd.concat([combine_pairs(m, merge) for m in mapped], ignore_index=True), merge)] if mapped else []
+            yield from mapped
 
     def reduce_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        out = folded_stream(batches)
-        if out is not None:
-            yield out
+        yield from _merged_runs(batches, reducer) if isinstance(reducer, str) else _reduced_runs(batches, reducer)
 
-    mapped = df.mapInPandas(map_side, pair_schema)
-    return mapped.repartition(F.col("key")).mapInPandas(reduce_side, pair_schema)
+    mapped = df.mapInPandas(map_side, f"key {key_type}, value {value_type}")
+    return mapped.repartition(F.col("key")).sortWithinPartitions("key").mapInPandas(
+        reduce_side, f"key {key_type}, value {result_type or value_type}")

@@ -147,7 +147,8 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
     Bin ``k`` covers ``[lo + (k-1)w, lo + kw)``; the last also holds the
     maximum. A constant column is widened by 0.5 each way. Values are
     unpivoted and binned against a per-column bounds table (one row per
-    column), then counted with a partial aggregate.
+    column), then counted with a partial aggregate. A value whose division
+    rounds across a bin's edge goes to the bin whose reported bounds hold it.
     """
     bounds_row = df.agg(*[F.min(present(c)).alias(f"lo{i}") for i, c in enumerate(cols)],
                         *[F.max(present(c)).alias(f"hi{i}") for i, c in enumerate(cols)])
@@ -164,9 +165,12 @@ def histograms(df: DataFrame, cols: Sequence[str], bins: int = 10) -> DataFrame:
         F.struct(F.lit(c).alias("column_name"), present(c).alias("v")) for c in cols
     ]))).where(F.col("v").isNotNull())
     # The bounds table has one row per profiled column.
-    binned = values.join(F.broadcast(bounds), "column_name").select(
+    near = F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins))
+    binned = values.join(F.broadcast(bounds), "column_name").withColumn("near", near).select(
         "column_name",
-        F.least(F.floor((F.col("v") - F.col("lo")) / F.col("w")).cast("int") + 1, F.lit(bins)).alias("bin"),
+        F.when(F.col("v") < F.col("lo") + (F.col("near") - 1) * F.col("w"), F.col("near") - 1)
+        .when((F.col("near") < bins) & (F.col("v") >= F.col("lo") + F.col("near") * F.col("w")), F.col("near") + 1)
+        .otherwise(F.col("near")).alias("bin"),
     )
     counts = binned.groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("count"))
     grid = bounds.select("column_name", "lo", "w", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))

@@ -115,15 +115,15 @@ def keyword_daily_hits(posts: DataFrame, keywords: list[str]) -> DataFrame:
 
 
 def comment_lines(posts: DataFrame) -> DataFrame:
-    """One row per timed comment of ``bbs`` posts: ``MM.dd HH:mm:ss: text`` pieces
-    joined by `` | ``; a piece without ``': '`` carries no time and is left out."""
+    """One row per comment of ``bbs`` posts: ``MM.dd HH:mm:ss: text`` pieces
+    joined by `` | ``. A piece without ``': '`` is a comment without a time."""
     bbs = posts.where((F.col("board") == "bbs") & F.col("comments").isNotNull())
     pieces = bbs.select("post_no", "keyword", F.posexplode(F.split("comments", r" \| ")).alias("i", "piece"))
     at = F.instr("piece", ": ")
-    return pieces.where(at > 0).select(
+    return pieces.select(
         "post_no", "keyword", (F.col("i") + 1).cast("int").alias("comment_no"),
-        F.substring_index("piece", ": ", 1).alias("stamp"),
-        F.expr("substr(piece, instr(piece, ': ') + 2)").alias("text"),
+        F.when(at > 0, F.substring_index("piece", ": ", 1)).alias("stamp"),
+        F.when(at > 0, F.expr("substr(piece, instr(piece, ': ') + 2)")).otherwise(F.col("piece")).alias("text"),
     )
 
 
@@ -278,6 +278,7 @@ WITH pieces AS (
          unnest(range(1, len(string_split(comments, ' | ')) + 1)) AS comment_no
   FROM board_posts WHERE board = 'bbs' AND comments IS NOT NULL)
 SELECT post_no, keyword, CAST(comment_no AS INTEGER) AS comment_no,
-       substr(piece, 1, strpos(piece, ': ') - 1) AS stamp, substr(piece, strpos(piece, ': ') + 2) AS text
-FROM pieces WHERE strpos(piece, ': ') > 0
+       CASE WHEN strpos(piece, ': ') > 0 THEN substr(piece, 1, strpos(piece, ': ') - 1) END AS stamp,
+       CASE WHEN strpos(piece, ': ') > 0 THEN substr(piece, strpos(piece, ': ') + 2) ELSE piece END AS text
+FROM pieces
 """

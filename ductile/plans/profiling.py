@@ -186,9 +186,9 @@ b0 AS (SELECT column_name, min(v) AS lo, max(v) AS hi FROM vals GROUP BY 1 HAVIN
 b AS (SELECT column_name, CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo,
              CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi FROM b0),
 bw AS (SELECT column_name, lo, (hi - lo) / 10.0 AS w FROM b),
-c AS (SELECT vals.column_name, least(CAST(floor((v - lo) / w) AS INTEGER) + 1, 10) AS bin, count(*) AS n
-      FROM vals JOIN bw USING (column_name) WHERE v IS NOT NULL GROUP BY 1, 2),
-g AS (SELECT column_name, lo, w, CAST(unnest(range(1, 11)) AS INTEGER) AS bin FROM bw)
+g AS (SELECT column_name, lo, w, CAST(unnest(range(1, 11)) AS INTEGER) AS bin FROM bw),
+c AS (SELECT g.column_name, g.bin, count(*) AS n FROM vals JOIN g ON vals.column_name = g.column_name
+      AND v >= lo + (bin - 1) * w AND (v < lo + bin * w OR bin = 10) GROUP BY 1, 2)
 SELECT g.column_name, g.bin, g.lo + (g.bin - 1) * g.w AS bin_low, g.lo + g.bin * g.w AS bin_high,
        coalesce(c.n, 0) AS count
 FROM g LEFT JOIN c USING (column_name, bin)

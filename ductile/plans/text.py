@@ -111,7 +111,7 @@ FROM tweets GROUP BY 1
 """
 
 TWEET_TOP_TERMS_SQL = """
-WITH t AS (SELECT target, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{N}][\\p{L}\\p{N}'']+')) AS term
+WITH t AS (SELECT target, unnest(regexp_extract_all(lower(text), '[\\p{L}\\p{Nd}][\\p{L}\\p{Nd}'']+')) AS term
            FROM tweets WHERE target IN (0, 4)),
 c AS (SELECT target, term, count(*) AS term_count FROM t
       WHERE term NOT IN ('the', 'a', 'to', 'and', 'of', 'in', 'on', 'for', 'with', 'is', 'my', 'it', 'im', 'i')

@@ -9,7 +9,9 @@ temporary folder, so tests and laptops work without configuration.
 
 from __future__ import annotations
 
+import importlib
 import os
+import re
 import tempfile
 import uuid
 
@@ -58,7 +60,7 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     """
     base = shared_dir(spark)
     path = f"{base}/ductile-output/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
+    if not re.match(r"[a-zA-Z][a-zA-Z0-9+.-]*:", path):
         os.makedirs(os.path.dirname(path), exist_ok=True)
     return path
 
@@ -105,5 +107,6 @@ def ensure_importable(spark: SparkSession) -> None:
     try:
         ship_package(spark)
     except RuntimeError:
-        pass
+        # Fine if the executors have the package already; the import fails here and not in a later job if not.
+        spark.sparkContext.parallelize([0], 1).map(lambda _: bool(importlib.import_module("ductile"))).collect()
     _SHIPPED.add(app)

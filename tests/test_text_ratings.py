@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from ductile.operators.mapreduce import map_reduce
 from ductile.plans import ratings, text
 from ductile.sources.readers import scan_csv_directory
@@ -62,7 +64,7 @@ def test_map_reduce_spreads_a_hot_key(spark):
     def mapper(b: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"key": b["k"], "value": b["id"].astype(float)})
 
-    out = {r.key: r.value for r in map_reduce(df, mapper, lambda k, v: float(v.sum())).collect()}
+    out = {r.key: r.value for r in map_reduce(df, mapper, lambda k, v: float(sum(v))).collect()}
     brute = {}
     for i in range(20000):
         key = "true" if i % 3 == 0 else "false"
@@ -80,3 +82,20 @@ def test_category_folder_round_trip(spark, tmp_path):
     s = {r.category: r for r in ratings.category_summary(df).collect()}
     assert (s["Movies"].lines, s["Movies"].valid_lines, s["Movies"].distinct_items) == (4, 1, 1)
     assert (s["Tools"].lines, s["Tools"].valid_lines) == (2, 1)
+
+
+def test_map_reduce_with_a_mean(spark):
+    rows = [("hot", float(i)) for i in range(25_000)] + [(f"k{i % 500}", float(i)) for i in range(3000)] + [(None, 1.0), (None, 4.0)]
+    df = spark.createDataFrame(rows, "key string, value double").repartition(7)
+
+    def mean(key, values):
+        total = n = 0
+        for value in values:
+            total, n = total + value, n + 1
+        return total / n
+
+    expected = {r.key: r.m for r in df.groupBy("key").agg(F.avg("value").alias("m")).collect()}
+    found = map_reduce(df, lambda batch: batch, mean).collect()
+    assert len(found) == len(expected) and all(abs(r.value - expected[r.key]) < 1e-9 for r in found)
+    largest = {r.key: r.value for r in map_reduce(df, lambda batch: batch, "max").collect()}
+    assert largest == {r.key: r.m for r in df.groupBy("key").agg(F.max("value").alias("m")).collect()}
