@@ -1,226 +1,126 @@
-"""Shortest road distances between many node pairs at once.
+"""Shortest roads between many node pairs at once, for graphs of any size.
 
-Two exact strategies, chosen by the size of the edge table:
+The graph is divided into blocks of neighbouring nodes, such as map cells.
+Each round, every block that searches have reached relaxes them through all
+of its own roads at once and hands on what leaves the block. The number of
+rounds is therefore the number of blocks a road crosses, not the number of
+its segments. A task holds the roads of one block and the searches that
+entered it; the graph as a whole is never in one place.
 
-* **Broadcast search** (the edge count is checked first and must be at
-  most ``broadcast_edges``): the reduced edge list is shipped once to every
-  executor as compact arrays, and the node pairs, partitioned by source
-  node, run one Dijkstra search per source inside ``mapInPandas``. Each
-  search stops as soon as all targets of its source are settled.
-* **Bellman-Ford rounds** (any size): DataFrame joins, described below.
-
-The rounds strategy is a multi-source Bellman-Ford: each round joins the
-rows improved in the previous round (the frontier) to the outgoing edges,
-keeps the best candidate per (source, node), and keeps only candidates that
-beat the known distance. Once every target of a source has a distance, the
-largest of them bounds that source: nothing at or beyond it can shorten a
-path to a target (lengths are not negative), so the search around each
-source stays local. State is checkpointed every round to cut the lineage.
+A search ends when all its targets are found and nothing that is left to
+relax is shorter than the farthest of them.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections import defaultdict
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ductile.session import ensure_checkpoint_dir, ensure_importable
 
-BROADCAST_EDGES = 2_000_000
-
-
-def _dijkstra_lengths(indptr, heads, weights, source: int, targets: set[int]) -> dict[int, float]:
-    """Settled distances from ``source`` to each reachable target (node indexes)."""
-    dist = {source: 0.0}
-    done: set[int] = set()
-    left = set(targets)
-    heap = [(0.0, source)]
-    found: dict[int, float] = {}
-    while heap and left:
-        d, u = heapq.heappop(heap)
-        if u in done:
-            continue
-        done.add(u)
-        if u in left:
-            found[u] = d
-            left.discard(u)
-        for k in range(indptr[u], indptr[u + 1]):
-            v = heads[k]
-            nd = d + weights[k]
-            if nd < dist.get(v, float("inf")):
-                dist[v] = nd
-                heapq.heappush(heap, (nd, v))
-    return found
+# Node ids per block where the roads name no blocks.
+BLOCK_IDS = 10_000
+_LABEL = "s bigint, n bigint, block string, d double, path array<bigint>, entered boolean"
 
 
-def _dijkstra_paths(indptr, heads, weights, source: int, targets: set[int]) -> dict[int, tuple[float, list[int]]]:
-    """Settled distance and node path to each reachable target (node indexes).
+def _relax(roads: pd.DataFrame, entered: pd.DataFrame) -> pd.DataFrame:
+    """Carry the searches that entered a block through it.
 
-    Among equally short ways into a node the predecessor with the smaller
-    index wins, so paths do not depend on edge order.
+    Returns the targets reached and the nodes of other blocks reached, each
+    by a shortest way; of equally short ways into a node the one from the
+    smaller node id counts. A search stops once it has all its targets:
+    what it would reach later is farther away than they are.
     """
-    dist = {source: 0.0}
-    pred: dict[int, int] = {}
-    done: set[int] = set()
-    left = set(targets)
-    heap = [(0.0, source)]
-    found: dict[int, tuple[float, list[int]]] = {}
-    while heap and left:
-        d, u = heapq.heappop(heap)
-        if u in done:
-            continue
-        done.add(u)
-        if u in left:
-            path = [u]
-            while path[-1] != source:
-                path.append(pred[path[-1]])
-            found[u] = (d, path[::-1])
-            left.discard(u)
-        for k in range(indptr[u], indptr[u + 1]):
-            v = heads[k]
-            if v in done:
+    ahead = defaultdict(list)
+    for src, dst, length, block in zip(*(roads[c].tolist() for c in ("src", "dst", "length", "dst_block")), strict=True):
+        ahead[src].append((dst, length, block))
+    here = roads["src_block"].iloc[0] if len(roads) else None
+    out = []
+    for s, starts in entered.groupby("s", sort=False):
+        left, bound = set(starts["targets"].iloc[0].tolist()), starts["bound"].iloc[0]
+        begun = dict(zip(starts["n"].tolist(), starts["path"], strict=True))
+        distance = dict(zip(begun, starts["d"].tolist(), strict=True))
+        previous, place, reached = {}, {}, []
+        queue = [(d, node) for node, d in distance.items()]
+        heapq.heapify(queue)
+        done = set()
+        while queue and left:
+            d, node = heapq.heappop(queue)
+            if node in done:
                 continue
-            nd = d + weights[k]
-            old = dist.get(v, float("inf"))
-            if nd < old:
-                dist[v] = nd
-                pred[v] = u
-                heapq.heappush(heap, (nd, v))
-            elif nd == old and u < pred.get(v, u):
-                pred[v] = u
-    return found
-
-
-def _broadcast_graph(spark, e: DataFrame):
-    ensure_importable(spark)
-    # The edge count was checked against the broadcast limit by the caller.
-    edges = e.toPandas()
-    nodes = np.unique(np.concatenate([edges["src"].to_numpy(), edges["dst"].to_numpy()]))
-    tail = np.searchsorted(nodes, edges["src"].to_numpy())
-    head = np.searchsorted(nodes, edges["dst"].to_numpy())
-    order = np.lexsort((head, tail))
-    indptr = np.searchsorted(tail[order], np.arange(len(nodes) + 1))
-    return spark.sparkContext.broadcast(
-        (nodes, indptr.astype(np.int64), head[order].astype(np.int64), edges["length"].to_numpy()[order]))
-
-
-def shortest_paths_with_nodes(pairs: DataFrame, edges: DataFrame, source: str = "src_node",
-                              target: str = "dst_node", broadcast_edges: int = BROADCAST_EDGES) -> DataFrame:
-    """Shortest distance and the node path (``array<bigint>``) for every distinct pair.
-
-    Uses the broadcast search; the edge count is checked first and a larger
-    graph is refused rather than shipped to every executor.
-    """
-    spark = pairs.sparkSession
-    e = edges.groupBy("src", "dst").agg(F.min("length").alias("length"))
-    if e.count() > broadcast_edges:
-        raise ValueError(f"more than {broadcast_edges} edges: node paths need the broadcast search")
-    graph = _broadcast_graph(spark, e)
-    wanted = pairs.select(F.col(source).cast("long").alias("s"), F.col(target).cast("long").alias("t")).where(
-        F.col("s").isNotNull() & F.col("t").isNotNull()).distinct()
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, ptr, heads, weights = graph.value
-        ptr, heads, weights = ptr.tolist(), heads.tolist(), weights.tolist()
-        for batch in batches:
-            out = []
-            for s, group in batch.groupby("s", sort=False):
-                si = int(np.searchsorted(ids, s))
-                t_vals = group["t"].to_numpy()
-                ti = np.searchsorted(ids, t_vals)
-                known = (ti < len(ids)) & (ids[np.minimum(ti, len(ids) - 1)] == t_vals)
-                ok = si < len(ids) and ids[si] == s
-                found = _dijkstra_paths(ptr, heads, weights, si, {int(i) for i in ti[known]}) if ok else {}
-                for t, i, k in zip(t_vals, ti, known):
-                    if t == s:
-                        out.append((s, t, 0.0, [int(s)]))
-                    elif k and int(i) in found:
-                        d, path = found[int(i)]
-                        out.append((s, t, d, [int(ids[p]) for p in path]))
-                    else:
-                        out.append((s, t, None, None))
-            yield pd.DataFrame(out, columns=["s", "t", "d", "path"])
-
-    result = wanted.repartition("s").mapInPandas(search, "s long, t long, d double, path array<long>")
-    return result.select(F.col("s").alias(source), F.col("t").alias(target), F.col("d").alias("total_length"),
-                         "path")
-
-
-def _broadcast_lengths(wanted: DataFrame, e: DataFrame, source: str, target: str) -> DataFrame:
-    graph = _broadcast_graph(wanted.sparkSession, e)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids, ptr, heads, weights = graph.value
-        ptr, heads, weights = ptr.tolist(), heads.tolist(), weights.tolist()
-        for batch in batches:
-            out = []
-            for s, group in batch.groupby("s", sort=False):
-                si = int(np.searchsorted(ids, s))
-                t_vals = group["t"].to_numpy()
-                ti = np.searchsorted(ids, t_vals)
-                known = (ti < len(ids)) & (ids[np.minimum(ti, len(ids) - 1)] == t_vals)
-                if si < len(ids) and ids[si] == s:
-                    found = _dijkstra_lengths(ptr, heads, weights, si, {int(i) for i in ti[known]})
-                else:
-                    found = {}
-                for t, i, k in zip(t_vals, ti, known):
-                    d = 0.0 if t == s else (found.get(int(i)) if k else None)
-                    out.append((s, t, d))
-            yield pd.DataFrame(out, columns=["s", "t", "d"])
-
-    result = wanted.repartition("s").mapInPandas(search, "s long, t long, d double")
-    return result.select(F.col("s").alias(source), F.col("t").alias(target), F.col("d").alias("total_length"))
-
-
-def shortest_path_lengths(
-    pairs: DataFrame,
-    edges: DataFrame,
-    source: str = "src_node",
-    target: str = "dst_node",
-    max_rounds: int = 100000,
-    broadcast_edges: int = BROADCAST_EDGES,
-) -> DataFrame:
-    """Least total ``length`` from ``source`` to ``target`` for every distinct pair.
-
-    ``edges`` has ``(src, dst, length)``; of parallel edges the shortest
-    counts. Returns ``(source, target, total_length)``: 0 when the two are
-    the same node, null when the target cannot be reached. Raises if the
-    rounds strategy has not settled after ``max_rounds`` rounds.
+            done.add(node)
+            if node in left:
+                left.discard(node)
+                reached.append(node)
+            if node in place:
+                continue  # another block goes on from here
+            for following, length, block in ahead[node]:
+                way, known = d + length, distance.get(following)
+                if way <= bound and (known is None or way < known):
+                    distance[following], previous[following] = way, node
+                    if block != here:
+                        place[following] = block
+                    heapq.heappush(queue, (way, following))
+                elif way == known and node < previous.get(following, node):
+                    previous[following] = node
+        for node in {*reached, *(n for n in place if n in done)}:
+            path = [node]
+            while path[-1] in previous:
+                path.append(previous[path[-1]])
+            path = [*begun[path[-1]].tolist(), *path[-2::-1]]
+            out.append((s, node, place.get(node, here), distance[node], path, node in place))
+    return pd.DataFrame(out, columns=["s", "n", "block", "d", "path", "entered"])
+
+
+def shortest_paths_with_nodes(pairs: DataFrame, roads: DataFrame, source: str = "src_node",
+                              target: str = "dst_node") -> DataFrame:
+    """Least total length and its node path (``array<bigint>``) for every distinct pair.
+
+    ``roads`` has ``src``, ``dst`` and a ``length`` that is not negative; of
+    parallel roads the shortest counts. ``block`` may name the block of the
+    ``src`` node, best a piece of the map; without it blocks are ranges of
+    node ids. Returns ``(source, target, total_length, path)``:
+    0 and one node when the two are the same, nulls when there is no way.
     """
     spark = pairs.sparkSession
     ensure_checkpoint_dir(spark)
-    e = edges.groupBy("src", "dst").agg(F.min("length").alias("length")).checkpoint(eager=True)
-    wanted = pairs.select(F.col(source).cast("long").alias("s"), F.col(target).cast("long").alias("t")).where(
-        F.col("s").isNotNull() & F.col("t").isNotNull()).distinct().checkpoint(eager=True)
-    if e.count() <= broadcast_edges:
-        return _broadcast_lengths(wanted, e, source, target)
-    best = wanted.select("s").distinct().select("s", F.col("s").alias("n"), F.lit(0.0).alias("d"))
-    best = best.checkpoint(eager=True)
-    frontier = best
-    for _ in range(max_rounds):
-        cand = (frontier.join(e, frontier["n"] == e["src"])
-                .select("s", F.col("dst").alias("n"), (F.col("d") + F.col("length")).alias("d"))
-                .groupBy("s", "n").agg(F.min("d").alias("d")))
+    ensure_importable(spark)
+    if "block" not in roads.columns:
+        roads = roads.withColumn("block", F.floor(F.col("src") / BLOCK_IDS))
+    places = roads.groupBy(F.col("src").alias("node")).agg(F.min(F.col("block").cast("string")).alias("block")).checkpoint()
+    edges = (
+        roads.groupBy("src", "dst").agg(F.min("length").alias("length"))
+        .join(places.select(F.col("node").alias("src"), F.col("block").alias("src_block")), "src")
+        .join(places.select(F.col("node").alias("dst"), F.col("block").alias("dst_block")), "dst", "left").checkpoint()
+    )
+    wanted = pairs.select(F.col(source).cast("bigint").alias("s"), F.col(target).cast("bigint").alias("t")).where(
+        "s is not null and t is not null").distinct().checkpoint()
+    searches = wanted.groupBy("s").agg(F.collect_set("t").alias("targets"))
+    best = searches.join(places.withColumnRenamed("node", "s"), "s", "left").select(
+        "s", F.col("s").alias("n"), "block", F.lit(0.0).alias("d"), F.array("s").alias("path"), F.lit(True).alias("entered")
+    ).checkpoint()
+    new = best
+    while True:
+        reached = wanted.join(best.select("s", F.col("n").alias("t"), "d"), ["s", "t"], "left").groupBy("s").agg(
+            F.when(F.count_if(F.col("d").isNull()) == 0, F.max("d")).otherwise(float("inf")).alias("bound"))
+        entered = new.where("entered and block is not null").join(searches, "s").join(reached, "s").where("d <= bound")
+        candidates = edges.groupBy("src_block").cogroup(entered.groupBy("block")).applyInPandas(_relax, _LABEL)
+        least = candidates.groupBy("s", "n").agg(F.min(F.struct("d", "path", "block", "entered")).alias("to"))
         known = best.select("s", "n", F.col("d").alias("known"))
-        reach = (wanted.join(best, (wanted["t"] == best["n"]) & (wanted["s"] == best["s"]), "left")
-                 .groupBy(wanted["s"]).agg(F.max("d").alias("bound"), F.count_if(F.col("d").isNull()).alias("open")))
-        bound = reach.select("s", F.when(F.col("open") == 0, F.col("bound")).alias("bound"))
-        improved = (cand.join(known, ["s", "n"], "left")
-                    .where(F.col("known").isNull() | (F.col("d") < F.col("known")))
-                    .join(bound, "s", "left")
-                    .where(F.col("bound").isNull() | (F.col("d") < F.col("bound")))
-                    .select("s", "n", "d")
-                    .checkpoint(eager=True))
-        if improved.isEmpty():
+        new = least.join(known, ["s", "n"], "left").where(
+            F.col("known").isNull() | (F.col("to.d") < F.col("known"))
+        ).select("s", "n", "to.block", "to.d", "to.path", "to.entered").checkpoint()
+        if new.isEmpty():
             break
-        best = best.join(improved.select("s", "n"), ["s", "n"], "left_anti").unionByName(improved)
-        best = best.checkpoint(eager=True)
-        frontier = improved
-    else:
-        raise RuntimeError(f"shortest paths did not settle within {max_rounds} rounds")
-    dist = wanted.join(best, (wanted["s"] == best["s"]) & (wanted["t"] == best["n"]), "left")
-    return dist.select(wanted["s"].alias(source), wanted["t"].alias(target), F.col("d").alias("total_length"))
+        best = best.join(new.select("s", "n"), ["s", "n"], "left_anti").unionByName(new).checkpoint()
+    return wanted.join(best.select("s", F.col("n").alias("t"), "d", "path"), ["s", "t"], "left").select(
+        F.col("s").alias(source), F.col("t").alias(target), F.col("d").alias("total_length"), "path")
+
+
+def shortest_path_lengths(pairs: DataFrame, roads: DataFrame, source: str = "src_node", target: str = "dst_node") -> DataFrame:
+    """Least total length for every distinct pair; see :func:`shortest_paths_with_nodes`."""
+    return shortest_paths_with_nodes(pairs, roads, source, target).drop("path")

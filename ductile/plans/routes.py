@@ -123,10 +123,16 @@ def leg_endpoints(stops: DataFrame, schools: DataFrame) -> DataFrame:
     return stop_legs.unionByName(school_legs)
 
 
+def _by_map_cell(roads: DataFrame) -> DataFrame:
+    """Roads with the map cell of their first node, a tenth of a degree wide, as the block of a road search."""
+    cell = F.concat_ws(" ", F.floor(F.col("src_lat") * 10), F.floor(F.col("src_lon") * 10))
+    return roads.select("src", "dst", "length", cell.alias("block"))
+
+
 def leg_shortest_paths(stops: DataFrame, schools: DataFrame, roads: DataFrame) -> DataFrame:
     """Road distance of every leg between the snapped nodes of its two ends."""
     with_nodes = snapped_legs(stops, schools, roads)
-    lengths = shortest_path_lengths(with_nodes.select("src_node", "dst_node"), roads.select("src", "dst", "length"))
+    lengths = shortest_path_lengths(with_nodes.select("src_node", "dst_node"), _by_map_cell(roads))
     out = with_nodes.join(lengths, ["src_node", "dst_node"], "left")
     return out.select("path_id", F.col("leg_no").cast("int"), "src_node", "dst_node", "total_length")
 
@@ -153,7 +159,7 @@ def route_geometry(stops: DataFrame, schools: DataFrame, roads: DataFrame) -> Da
     Legs without a road path (unreachable, or school unknown) give no rows.
     """
     legs = snapped_legs(stops, schools, roads)
-    paths = shortest_paths_with_nodes(legs.select("src_node", "dst_node"), roads.select("src", "dst", "length"))
+    paths = shortest_paths_with_nodes(legs.select("src_node", "dst_node"), _by_map_cell(roads))
     points = legs.join(paths.where(F.col("path").isNotNull()), ["src_node", "dst_node"]).select(
         "path_id", "leg_no", F.posexplode("path").alias("point_no", "node_id"))
     where = road_nodes(roads).groupBy("node_id").agg(F.min(F.struct("node_lat", "node_lon")).alias("p"))

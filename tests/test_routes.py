@@ -76,16 +76,16 @@ def test_nearest_widens_until_found_and_breaks_ties(spark):
     assert got == {(35.0, -97.0): 3, (35.9, -97.0): 9, (10.0, -97.0): 3}
 
 
-def test_both_strategies_agree(spark):
+@pytest.mark.parametrize("block", [7, 10_000])
+def test_lengths_equal_dijkstra_for_any_blocks(spark, monkeypatch, block):
     import random
+    monkeypatch.setattr("ductile.operators.graph.BLOCK_IDS", block)
     rnd = random.Random(3)
     edges = [(rnd.randrange(40), rnd.randrange(40), float(rnd.randrange(1, 20))) for _ in range(160)]
     pairs = [(rnd.randrange(40), rnd.randrange(45)) for _ in range(60)]
     e = spark.createDataFrame(edges, "src bigint, dst bigint, length double")
     p = spark.createDataFrame(pairs, "src_node bigint, dst_node bigint")
     a = {(r.src_node, r.dst_node): r.total_length for r in shortest_path_lengths(p, e).collect()}
-    b = {(r.src_node, r.dst_node): r.total_length for r in shortest_path_lengths(p, e, broadcast_edges=0).collect()}
-    assert a == b
     for s, t in pairs:
         want = 0.0 if s == t else _dijkstra(edges, s).get(t)
         assert a[(s, t)] == want, (s, t)
