@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ductile.session import ensure_checkpoint_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A host is blocked when its share of bad pages is above MOST_BAD with about 95 % confidence.
 MOST_BAD = 0.5
@@ -73,12 +75,15 @@ def host_reputation(pages: DataFrame, suffixes: Sequence[str] = ()) -> DataFrame
     reputation of their domain. Pages are counted in each task before the
     shuffle; the levels above work on one row per host.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     hosts = (
         pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("bigint")), F.lit(0)).alias("k"))
         .withColumn("suffix", _suffix(F.col("host"), suffixes))
         .withColumn("_below", F.expr("substring(host, 1, length(host) - length(suffix) - 1)"))
         .withColumn("domain", F.when(F.col("_below") == "", F.col("host")).otherwise(
             F.concat_ws(".", F.substring_index("_below", ".", -1), "suffix"))).drop("_below")
+        # Every level reads this table again, and not the pages.
+        .checkpoint()
     )
     overall = hosts.agg(F.sum("k").alias("k"), F.sum("n").alias("n")).first()
     share = ((overall["k"] or 0) + 0.5) / ((overall["n"] or 0) + 1)
