@@ -76,15 +76,15 @@ def radius_join(
     """Every (point, target) pair within ``km`` kilometres, inclusive, with the distance.
 
     Columns of both sides are kept; give them distinct names first. Each
-    pair appears once: a target sits in one cell and a point probes 27
-    distinct cells.
+    pair appears once: a point sits in one cell and a target is copied into
+    27 distinct cells. Give the larger table as ``points``, which stays as it is.
     """
     width = _cell_width(km)
     plat, plon = point_latlon
     tlat, tlon = target_latlon
-    probes = with_probes(points, plat, plon, width)
-    cells = with_cell(targets, tlat, tlon, width)
-    joined = probes.join(cells, CELL).drop(*CELL)
+    cells = with_cell(points, plat, plon, width)
+    probes = with_probes(targets, tlat, tlon, width)
+    joined = cells.join(probes, CELL).drop(*CELL)
     d = haversine_km(F.col(plat), F.col(plon), F.col(tlat), F.col(tlon))
     return joined.withColumn(distance, d).where(F.col(distance) <= F.lit(km))
 
