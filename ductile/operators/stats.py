@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ductile.session import ensure_checkpoint_dir
@@ -47,37 +47,84 @@ def table_profile(df: DataFrame) -> DataFrame:
     return row.select(F.inline(F.array(*parts)))
 
 
+QUARTILES = {"q25": 0.25, "median": 0.5, "q75": 0.75}
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
+    """Quantiles by linear interpolation between order statistics, one column per name in ``shares``.
+
+    One row per column that has a present value. Equal values are counted
+    first; the distinct ones are range-partitioned and numbered inside their
+    range, so no task holds all values of a column. The counts are
+    checkpointed, so range sizes and positions come from the same rows.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), present(c).alias("v")) for c in cols
+    ]))).where(F.col("v").isNotNull())
+    ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = (
+        values.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+        .repartitionByRange(ranges, "column_name", "v")
+        .withColumn("range", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    column = Window.partitionBy("column_name")
+    before = column.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.groupBy("column_name", "range").agg(F.sum("n").alias("size")).select(
+        "column_name", "range", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"),
+        F.sum("size").over(column).alias("total"))
+    upto = Window.partitionBy("column_name", "range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    # One row per column and range.
+    placed = counts.withColumn("upto", F.sum("n").over(upto)).join(F.broadcast(starts), ["column_name", "range"])
+    end = F.col("start") + F.col("upto")
+
+    def value_at(place: Column) -> Column:
+        return F.max(F.when((end - F.col("n") <= place) & (place < end), F.col("v")))
+
+    aggs = []
+    for name, share in shares.items():
+        position = (F.col("total") - 1) * F.lit(float(share))
+        aggs += [value_at(F.floor(position)).alias(f"{name}_low"), value_at(F.ceil(position)).alias(f"{name}_high"),
+                 F.max(position - F.floor(position)).alias(f"{name}_part")]
+    found = placed.groupBy("column_name").agg(*aggs)
+    return found.select("column_name", *[
+        F.when(F.col(f"{n}_low") == F.col(f"{n}_high"), F.col(f"{n}_low"))
+        .otherwise((1 - F.col(f"{n}_part")) * F.col(f"{n}_low") + F.col(f"{n}_part") * F.col(f"{n}_high")).alias(n)
+        for n in shares
+    ])
+
+
 def describe_numeric(df: DataFrame, cols: Sequence[str], exact: bool = True, accuracy: int = 10000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per column.
 
     ``exact=True`` interpolates quartiles between order statistics
-    (``percentile``), which keeps a count per distinct value; ``exact=False``
+    (``exact_quantiles``, one shuffle of the distinct values); ``exact=False``
     uses ``percentile_approx`` with relative rank error ``1 / accuracy``, a
-    fixed-size sketch per column for tables too large for exact quartiles.
+    fixed-size sketch per column within the same single scan.
     """
     aggs = []
     for i, c in enumerate(cols):
         v = present(c)
-        if exact:
-            q = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        else:
-            q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
         aggs += [
             F.count(v).alias(f"c{i}__count"),
             F.avg(v).alias(f"c{i}__mean"),
             F.stddev_samp(v).alias(f"c{i}__std"),
             F.min(v).alias(f"c{i}__min"),
-            q.alias(f"c{i}__q"),
             F.max(v).alias(f"c{i}__max"),
         ]
+        if not exact:
+            aggs.append(F.percentile_approx(v, list(QUARTILES.values()), accuracy).cast("array<double>").alias(f"c{i}__q"))
+    moments = ["count", "mean", "std", "min", "max"]
     row = df.agg(*aggs)
-    for i in range(len(cols)):
-        row = row.withColumns({
-            f"c{i}__q25": F.col(f"c{i}__q")[0], f"c{i}__median": F.col(f"c{i}__q")[1],
-            f"c{i}__q75": F.col(f"c{i}__q")[2],
-        })
-    fields = ["count", "mean", "std", "min", "q25", "median", "q75", "max"]
-    return _stack(row, cols, fields, "column_name")
+    if exact:
+        summary = _stack(row, cols, moments, "column_name").join(
+            exact_quantiles(df, cols, QUARTILES), "column_name", "left")
+    else:
+        summary = _stack(row, cols, [*moments, "q"], "column_name").withColumns(
+            {name: F.col("q")[k] for k, name in enumerate(QUARTILES)})
+    return summary.select("column_name", "count", "mean", "std", "min", *QUARTILES, "max")
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:

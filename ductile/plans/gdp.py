@@ -37,14 +37,17 @@ def tag_region(df: DataFrame, regions: DataFrame, country: str = "country") -> D
                                dim_key="country")
 
 
-def clean_forecasts(raw: DataFrame, regions: DataFrame) -> DataFrame:
-    """Clean rows of any number of snapshots.
+def clean_forecasts(raw: DataFrame, regions: DataFrame, latest_only: bool = False) -> DataFrame:
+    """Clean rows of any number of snapshots, or of the latest one.
 
     Keeps forecasts that are digits only, drops the ``World`` row, converts
     millions to billions (two decimals, halves to even), stamps the run time
-    as text and tags the region. Repeated rows stay repeated.
+    as text and tags the region. Repeated rows stay repeated. With
+    ``latest_only``, older snapshots go before the region lookup.
     """
     kept = match_values(raw.where(is_digits("forecast")), excludes={"country": "World"})
+    if latest_only:
+        kept = latest_snapshot(kept, "fetched_at")
     typed = kept.select(
         "country",
         rescale("forecast", 1000.0, 2).alias("gdp_usd_billion"),
@@ -61,11 +64,10 @@ def latest_snapshot(df: DataFrame, col: str = "snapshot") -> DataFrame:
     return df.join(F.broadcast(newest), F.col(col) == F.col("_latest")).drop("_latest")
 
 
-def over_100b(history: DataFrame) -> DataFrame:
-    """Economies of at least 100 billion dollars in the latest snapshot."""
-    return at_least(latest_snapshot(history), "gdp_usd_billion", 100.0).select(
-        "country", "gdp_usd_billion", "region", "snapshot"
-    )
+def over_100b(history: DataFrame, all_snapshots: bool = False) -> DataFrame:
+    """Economies of at least 100 billion dollars in the latest snapshot, or in all given ones."""
+    rows = history if all_snapshots else latest_snapshot(history)
+    return at_least(rows, "gdp_usd_billion", 100.0).select("country", "gdp_usd_billion", "region", "snapshot")
 
 
 def region_top5_mean(history: DataFrame, all_snapshots: bool = False) -> DataFrame:
@@ -78,13 +80,13 @@ def region_top5_mean(history: DataFrame, all_snapshots: bool = False) -> DataFra
     return top_k_mean(rows, "region", "gdp_usd_billion", k=5, digits=2)
 
 
-def ranking(history: DataFrame) -> DataFrame:
-    """The latest snapshot sorted by GDP descending, then country, with positions.
+def ranking(snapshot: DataFrame) -> DataFrame:
+    """The economies of one snapshot sorted by GDP descending, then country, with positions.
 
     Positions are numbered over range buckets, so no single task has to
     hold the whole snapshot.
     """
-    rows = latest_snapshot(history).select("country", "gdp_usd_billion", "region")
+    rows = snapshot.select("country", "gdp_usd_billion", "region")
     numbered = assign_row_ids(rows, [F.col("gdp_usd_billion").desc(), F.col("country").asc()], out="position")
     return numbered.select(F.col("position").cast("int"), "country", "gdp_usd_billion", "region")
 
@@ -131,12 +133,12 @@ def gdp_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def gdp_over_100b(spark: SparkSession, folder: str) -> DataFrame:
     """Economies of at least 100 billion dollars in the latest snapshot."""
-    return over_100b(clean_forecasts(*_inputs(spark, folder)))
+    return over_100b(clean_forecasts(*_inputs(spark, folder), latest_only=True), all_snapshots=True)
 
 
 def gdp_region_top5_mean(spark: SparkSession, folder: str) -> DataFrame:
     """Mean GDP of each region's top five in the latest snapshot."""
-    return region_top5_mean(clean_forecasts(*_inputs(spark, folder)))
+    return region_top5_mean(clean_forecasts(*_inputs(spark, folder), latest_only=True), all_snapshots=True)
 
 
 def gdp_region_top5_mean_all_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +148,7 @@ def gdp_region_top5_mean_all_snapshots(spark: SparkSession, folder: str) -> Data
 
 def gdp_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All clean economies of the latest snapshot with their position."""
-    return ranking(clean_forecasts(*_inputs(spark, folder)))
+    return ranking(clean_forecasts(*_inputs(spark, folder), latest_only=True))
 
 
 def country_region_lookup(spark: SparkSession, folder: str) -> DataFrame:

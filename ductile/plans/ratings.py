@@ -11,9 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ductile.operators.aggregates import mean_rating, rating_count_mean
-from ductile.sources.readers import read_table
+from ductile.sources.readers import read_table, scan_csv_directory
 
 MOVIES = "Movies"
+# Fields of a line in a rating file.
+LINE_SCHEMA = "user_id string, item_id string, rating string, ts string"
 # A plain decimal number: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
@@ -53,6 +55,11 @@ def category_summary(lines: DataFrame) -> DataFrame:
     )
 
 
+def product_stats_of_files(spark: SparkSession, path: str) -> DataFrame:
+    """Count and mean rating per product over a folder of rating files, one CSV file per category."""
+    return product_stats(scan_csv_directory(spark, path, LINE_SCHEMA))
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "item_ratings").select("item_id", "rating", "ts", "category")
 

@@ -138,19 +138,22 @@ def scan_csv_directory(
     """Every CSV file of a folder (gzip or plain) as one table.
 
     Adds ``category``, the file name without its extensions, so the source
-    file of each line is kept. Lines that do not fit the schema come back
-    with nulls, as the CSV reader pads short rows.
+    file of each line is kept. A file that Spark wrote is a folder of parts;
+    its parts count as one file under the folder's name. Lines that do not
+    fit the schema come back with nulls, as the CSV reader pads short rows;
+    empty fields are null too.
     """
     df = (
         spark.read.option("header", header)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
+        .option("recursiveFileLookup", True)
         .schema(schema)
         .csv(folder)
     )
-    return df.withColumn(
-        "category", F.regexp_extract(F.col("_metadata.file_name"), r"^([^.]+)", 1)
-    )
+    name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/.]+)[^/]*(/part-[^/]*)?$", 1)
+    # Paths are URL-encoded, and a plus sign in them stands for itself.
+    return df.withColumn("category", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
 
 
 def scan_json_map(spark: SparkSession, path: str, key_name: str = "group", member_name: str = "member") -> DataFrame:

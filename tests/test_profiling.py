@@ -52,6 +52,21 @@ def test_approx_quartiles_within_one_percent_rank(spark, sf_dir):
         assert approx[c]["count"] == exact[c]["count"] and approx[c]["min"] == exact[c]["min"]
 
 
+def test_exact_quartiles_of_hot_and_many_values(spark):
+    # "hot" repeats one value for half of its rows, "many" never repeats, "none" has no value.
+    rows = [(5.0 if i % 2 else float(i), float(i * 7919 % 10007), None) for i in range(4001)]
+    df = spark.createDataFrame(rows, "hot double, many double, none double")
+    summary = stats.describe_numeric(df, ["hot", "many", "none"])
+    found = {r.column_name: (r.q25, r.median, r.q75) for r in summary.collect()}
+    for k, name in enumerate(["hot", "many"]):
+        ordered = sorted(r[k] for r in rows)
+        assert found[name] == tuple(ordered[n] for n in (1000, 2000, 3000))
+    assert found["none"] == (None, None, None)
+    assert "percentile" not in summary._jdf.queryExecution().toString()
+    short = stats.describe_numeric(spark.createDataFrame([(1.0,), (2.0,)], "a double"), ["a"]).first()
+    assert (short.q25, short.median, short.q75) == (1.25, 1.5, 1.75)
+
+
 def test_constant_and_short_columns(spark):
     df = spark.createDataFrame([(1.0, 5.0, None), (2.0, 5.0, float("nan")), (3.0, 5.0, 1.0)], "a double, b double, c double")
     m = {(r.col_a, r.col_b): r.r for r in stats.correlation_matrix(df, ["a", "b", "c"]).collect()}

@@ -78,6 +78,16 @@ def test_csv_header_and_folder_of_gz(spark, tmp_path):
     assert sorted((r.i, r.category) for r in got.collect()) == [("B1", "Tools"), ("B2", "Toys")]
 
 
+def test_category_of_files_that_spark_wrote(spark, tmp_path):
+    lines = spark.createDataFrame([("u1", "B1", " 4.0 ", None), ("u2", "B,2", "4,5", "2")], "u string, i string, r string, t string")
+    names = ["Toys + Games", "Pets & 50% off"]
+    for name in names:
+        lines.repartition(2).write.csv(str(tmp_path / f"{name}.csv.gz"), header=True, escape='"', compression="gzip",
+                                       ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    got = readers.scan_csv_directory(spark, str(tmp_path), "u string, i string, r string, t string").collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(*row, name) for row in lines.collect() for name in names], key=repr)
+
+
 def test_request_grid_and_date_slices(spark):
     kws = spark.createDataFrame([("누수",), ("EV",), ("EV",)], "keyword string")
     grid = request_grid(kws, "keyword", "https://b.example/s?q=%s&page=%d&pos=%d", pages=2,
