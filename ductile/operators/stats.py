@@ -308,6 +308,21 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return matrix_from_moments(pair_moments(df, cols))
 
 
+def correlation_of_few_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """The correlation matrix of a table of few rows, such as one row per day.
+
+    Every row gives one row per ordered column pair, and a single grouped
+    aggregate follows: little code to compile and one pass, where
+    :func:`correlation_matrix` saves work per row on large tables. A table
+    without rows gives no pairs.
+    """
+    pairs = df.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), present(a).alias("x"), present(b).alias("y"))
+        for a in cols for b in cols
+    ])))
+    return pairs.groupBy("col_a", "col_b").agg(_pearson(F.col("y"), F.col("x")).alias("r"))
+
+
 def correlated_pairs(matrix: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Pairs of different columns with ``|r| >= threshold``, each pair once (earlier column first)."""
     return matrix.where((F.col("pos_a") < F.col("pos_b")) & (F.abs(F.col("r")) >= threshold)).select(

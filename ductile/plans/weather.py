@@ -15,7 +15,6 @@ from ductile.functions.scalar import celsius_from_fahrenheit, day_period, hour_s
 from ductile.operators import stats
 from ductile.operators.joins import join_daily_readings
 from ductile.plans.trips import PERIOD_NAMES, PICKUP, clean_trips, daily_period_counts
-from ductile.session import ensure_checkpoint_dir
 from ductile.sources.readers import read_table
 
 F_COLS = [f"{p}_f" for p in PERIOD_NAMES]
@@ -86,10 +85,7 @@ def weather_trip_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def weather_trip_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r between every pair of temperature and trip-count columns."""
-    # One row per weather day: materialised once, then scanned per aggregate.
-    ensure_checkpoint_dir(spark)
-    table = weather_trip_join(spark, folder).checkpoint(eager=True)
-    return stats.correlation_matrix(table, C_COLS + TRIP_COLS).select("col_a", "col_b", "r")
+    return stats.correlation_of_few_rows(weather_trip_join(spark, folder), C_COLS + TRIP_COLS)
 
 
 def hourly_demand_temperature(spark: SparkSession, folder: str) -> DataFrame:

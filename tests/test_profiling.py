@@ -70,6 +70,7 @@ def test_exact_quartiles_of_hot_and_many_values(spark):
 def test_constant_and_short_columns(spark):
     df = spark.createDataFrame([(1.0, 5.0, None), (2.0, 5.0, float("nan")), (3.0, 5.0, 1.0)], "a double, b double, c double")
     m = {(r.col_a, r.col_b): r.r for r in stats.correlation_matrix(df, ["a", "b", "c"]).collect()}
+    assert m == {(r.col_a, r.col_b): r.r for r in stats.correlation_of_few_rows(df, ["a", "b", "c"]).collect()}
     assert m[("a", "b")] is None and m[("a", "c")] is None and abs(m[("a", "a")] - 1) < 1e-12
     h = stats.histograms(df, ["b"], bins=10).orderBy("bin").collect()
     assert len(h) == 10 and h[0].bin_low == 4.5 and abs(h[-1].bin_high - 5.5) < 1e-12
