@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ductile.session import ensure_checkpoint_dir
+
 # Lengths added up together before the sums over all lengths are formed.
 SPAN = 1024
 
@@ -28,14 +30,18 @@ def length_histogram(lengths: DataFrame, length: str = "n_tokens") -> DataFrame:
 
     Rows without a length take no part; an empty table gives no rows. Counts
     are aggregated in each task before the shuffle. Only spans of lengths
-    meet in one task, so neither hot lengths nor many lengths matter.
+    meet in one task, so neither hot lengths nor many lengths matter. The
+    counts are checkpointed: the lengths, which may come from a tokenizer,
+    are computed once.
     """
+    ensure_checkpoint_dir(lengths.sparkSession)
     counts = (
         lengths.where(F.col(length).isNotNull())
         .groupBy(F.col(length).cast("bigint").alias("n_tokens"))
         .agg(F.count(F.lit(1)).alias("n_docs"))
         .withColumn("_tokens", F.col("n_tokens") * F.col("n_docs"))
         .withColumn("_span", F.floor(F.col("n_tokens") / SPAN))
+        .checkpoint()
     )
     later = Window.orderBy(F.col("_span").desc()).rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.orderBy(F.col("_span").desc()).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
