@@ -20,13 +20,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of every near-duplicate class."""
-    return near.one_per_class(docs)
+    """One document of every near-duplicate class, with its token count, which the mixture reads several times."""
+    return jobs.with_token_counts(near.one_per_class(docs))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in the target mixture; a document used in several epochs has several rows."""
-    return jobs.mix_documents(docs).drop("epoch")
+    return jobs.mix_documents(docs).drop("epoch", "n_tokens")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

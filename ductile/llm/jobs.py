@@ -7,12 +7,13 @@ Tokenizer files come from the folder that ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ductile.llm import bpe, chat, lengths, mixture, mtree, near, quality, reputation, ring, token_store
-from ductile.session import new_output_dir
+from ductile.session import ensure_checkpoint_dir, new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
@@ -105,16 +106,27 @@ def source_levels() -> dict[str, Column]:
             "source": F.col("source")}
 
 
+def with_token_counts(docs: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The columns (default: all) of every document and ``n_tokens``, the tokens of its text.
+
+    Every use of the result runs the tokenizer again, so store it before using it more than once.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("row")
+    return bpe.token_counts(docs.select(row, "text"), tokenizer(BYTE_BPE), id_col="row").select("row.*", "n_tokens")
+
+
 def mix_documents(docs: DataFrame) -> DataFrame:
-    """Documents in the target mixture, with the epoch of each use."""
+    """Documents in the target mixture, with the epoch of each use; ``n_tokens`` holds their stored token counts."""
     weights = {("crawl",): 1.0, ("curated",): 3.0} | {
         (domain, lang): w for domain in ("crawl", "curated") for lang, w in LANGUAGE_WEIGHTS.items()}
-    return mixture.mix_sources(docs, source_levels(), weights, budget_share=1.0, tokens=mixture.word_count("text"))
+    return mixture.mix_sources(docs, source_levels(), weights, budget_share=1.0, tokens=F.col("n_tokens"))
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents the target mixture uses, and in which epochs."""
-    return mix_documents(_table(spark, folder, "documents")).select("doc_id", "lang", "source", "epoch")
+    ensure_checkpoint_dir(spark)
+    docs = with_token_counts(_table(spark, folder, "documents"), ["doc_id", "lang", "source"]).checkpoint()
+    return mix_documents(docs).select("doc_id", "lang", "source", "epoch")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

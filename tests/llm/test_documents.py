@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from ductile.llm import chat, mixture, mtree, near, quality, reputation, ring
+from ductile.llm import chat, jobs, mixture, mtree, near, quality, reputation, ring
 
 
 def test_measurements_equal_plain_counts():
@@ -136,3 +137,15 @@ def test_mixture_prefixes_and_epochs(spark, monkeypatch):
     assert all(uses[i] in (2, 3) for i in range(200, 210)) or sum(uses[i] for i in range(200, 210)) == 21
     assert 4 * sum(uses[i] for i in range(200)) in range(80, 92) and max(uses.values()) <= 3
     assert {r.epoch for r in mixed} == {1, 2, 3}
+
+
+def test_mixture_budgets_count_tokens(spark, tmp_path):
+    # Made-up texts: one language without spaces, one with.
+    texts = {"zh": "今天天气很好我们去公园散步" * 4, "sv": "one two three four five six seven eight " * 3}
+    rows = [(i, texts[lang], lang, "src1") for i, lang in enumerate(["zh"] * 60 + ["sv"] * 60)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    library = Tokenizer.from_file(jobs.tokenizer(jobs.BYTE_BPE))
+    size = {lang: len(library.encode(text).ids) for lang, text in texts.items()}
+    uses = Counter(r.lang for r in jobs.source_mixture(spark, str(tmp_path)).collect())
+    for lang in texts:  # equal weights: half of all tokens each, up to the last document
+        assert 0 <= uses[lang] * size[lang] - 30 * sum(size.values()) < size[lang]
