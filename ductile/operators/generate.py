@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -11,20 +11,21 @@ def request_grid(
     keywords: DataFrame,
     keyword: str,
     template: str,
-    pages: int,
+    pages: int | Column,
     cursor_start: int | None = None,
     cursor_stop: int | None = None,
     cursor_step: int = -10000,
 ) -> DataFrame:
     """One search request per keyword, page number and (optionally) cursor.
 
+    ``pages`` is the number of pages, the same for all keywords or a column of ``keywords``.
     ``template`` is a ``format_string`` pattern receiving the URL-encoded
     keyword, the page number and, when cursors are given, the cursor, e.g.
     ``"https://board.example/search?q=%s&page=%d&search_pos=%d"``. Cursors run
     from ``cursor_start`` towards ``cursor_stop`` by ``cursor_step``.
     """
-    out = keywords.select(F.col(keyword).alias("keyword")).distinct().withColumn(
-        "page", F.explode(F.sequence(F.lit(1), F.lit(pages))))
+    out = keywords.select(F.col(keyword).alias("keyword"), F.lit(pages).alias("_pages")).distinct().withColumn(
+        "page", F.explode(F.sequence(F.lit(1), F.col("_pages")))).drop("_pages")
     args = [F.url_encode("keyword"), F.col("page")]
     if cursor_start is not None:
         if cursor_stop is None or (cursor_stop - cursor_start) * cursor_step < 0:

@@ -153,14 +153,28 @@ SEARCH_TEMPLATES = {
 }
 
 
-def search_requests(posts: DataFrame, pages: int = 5) -> DataFrame:
-    """Search request URLs for every board and keyword seen, pages 1 to ``pages``."""
-    parts = [request_grid(posts.where(F.col("board") == b), "keyword", t, pages).select(
-        F.lit(b).alias("board"), "keyword", F.col("page").cast("int").alias("page"), "url")
-        for b, t in SEARCH_TEMPLATES.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+NO_TEMPLATE = "no search URL pattern for this board"
+
+
+def search_requests(posts: DataFrame) -> DataFrame:
+    """Search request URLs for every board and keyword seen, with as many pages as it has stored posts.
+
+    How many posts a board shows per page is not stored. Every result page
+    shows at least one, so these pages reach all stored posts whatever that
+    number is; a crawler stops at the first page without posts. A board
+    without a URL pattern gives one row per keyword, with a null page and
+    URL and the ``reason``.
+    """
+    found = posts.groupBy("board", "keyword").agg(
+        F.greatest(F.count_distinct("post_no"), F.lit(1)).cast("int").alias("pages"))
+    known = F.coalesce(F.col("board").isin(*SEARCH_TEMPLATES), F.lit(False))
+    out = found.where(~known).select(
+        "board", "keyword", F.lit(None).cast("int").alias("page"), F.lit(None).cast("string").alias("url"),
+        F.lit(NO_TEMPLATE).alias("reason"))
+    for b, t in SEARCH_TEMPLATES.items():
+        grid = request_grid(found.where(F.col("board") == b), "keyword", t, F.col("pages"))
+        out = out.unionByName(grid.select(F.lit(b).alias("board"), "keyword", "page", "url",
+                                          F.lit(None).cast("string").alias("reason")))
     return out
 
 
@@ -262,14 +276,17 @@ SELECT post_date, daily_posts, sum(daily_posts) OVER (ORDER BY post_date) AS cum
 FROM (SELECT post_date, count(*) AS daily_posts FROM p WHERE post_date IS NOT NULL GROUP BY 1)
 """
 
-FORUM_SEARCH_REQUESTS_SQL = """
-WITH k AS (SELECT DISTINCT board, keyword FROM board_posts WHERE board IN ('autoboard', 'gallery', 'bbs')),
-p AS (SELECT CAST(unnest(range(1, 6)) AS INTEGER) AS page)
-SELECT k.board, k.keyword, p.page,
-  CASE k.board WHEN 'autoboard' THEN 'https://autoboard.example/search?keyword='
-               WHEN 'gallery' THEN 'https://gallery.example/search?s_keyword='
-               ELSE 'https://bbs.example/search?q=' END || url_encode(k.keyword) || '&page=' || p.page AS url
-FROM k, p
+FORUM_SEARCH_REQUESTS_SQL = f"""
+WITH k AS (SELECT board, keyword, count(DISTINCT post_no) AS pages,
+                  coalesce(board IN ('autoboard', 'gallery', 'bbs'), false) AS known FROM board_posts GROUP BY ALL),
+p AS (SELECT board, keyword, CAST(unnest(range(1, greatest(pages, 1) + 1)) AS INTEGER) AS page FROM k WHERE known)
+SELECT board, keyword, page,
+  CASE board WHEN 'autoboard' THEN 'https://autoboard.example/search?keyword='
+             WHEN 'gallery' THEN 'https://gallery.example/search?s_keyword='
+             ELSE 'https://bbs.example/search?q=' END || url_encode(keyword) || '&page=' || page AS url,
+  NULL AS reason
+FROM p
+UNION ALL SELECT board, keyword, NULL, NULL, '{NO_TEMPLATE}' FROM k WHERE NOT known
 """
 
 FORUM_COMMENT_LINES_SQL = """

@@ -66,6 +66,14 @@ def test_search_requests_match_expected(spark, request, which):
     assert_same_rows(forum.forum_search_requests(spark, folder), forum.FORUM_SEARCH_REQUESTS_SQL, folder)
 
 
+def test_search_requests_reach_every_hit_and_board(spark):
+    # Made-up posts: one search with more than five hits, one of them stored twice, and a board without a URL pattern.
+    df = _posts(spark, [("bbs", i % 12, "k", "t", "", "", None) for i in range(13)] + [("club", 1, "k", "t", "", "", None)])
+    rows = forum.search_requests(df).collect()
+    assert sorted(r.page for r in rows if r.board == "bbs") == list(range(1, 13))
+    assert [(r.keyword, r.url, bool(r.reason)) for r in rows if r.board == "club"] == [("k", None, True)]
+
+
 def test_listing_details_equal_a_direct_computation(spark, odd_dir):
     posts = spark.read.parquet(f"{odd_dir}/board_posts.parquet")
     got = forum.listing_details(posts).toPandas()
