@@ -31,6 +31,8 @@ from tokenizers import Tokenizer
 from ductile.llm.pieces import PieceMemo, gather, per_text, stretches
 from ductile.session import ensure_importable
 
+# A capital and a mark can have a combined form in lower case only, so their order of steps matters.
+MARKED_CAPITAL = r"[\p{Lu}\p{Lt}]\p{M}"
 # Bits per key of a level of the perfect hash; more bits, fewer levels.
 BITS_PER_KEY = 2
 
@@ -86,7 +88,8 @@ class LibraryTokenizer:
     """Batches of texts through a ``tokenizers`` file whose words end at white space.
 
     Lower-casing, and setting commas and full stops apart from the word before
-    them, change no token of such a tokenizer and let more words repeat.
+    them, change no token of such a tokenizer and let more words repeat. Texts
+    for which this does not hold go through the library whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -108,7 +111,7 @@ class LibraryTokenizer:
     def encode(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
         """(row, token ids) of every text in order; a very long text comes in several parts."""
         for rows, part in stretches(texts, self._cut):
-            whole = pa.array([False] * len(part))
+            whole = pc.match_substring_regex(part, MARKED_CAPITAL)
             for mark in self.marks:
                 whole = pc.or_(whole, pc.match_substring(part, mark))
             plain = pc.replace_substring_regex(pc.utf8_lower(pc.if_else(whole, "", part)), r"(\p{L})([.,])", r"\1 \2")

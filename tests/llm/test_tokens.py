@@ -18,7 +18,8 @@ from ductile.session import new_output_dir
 # Made-up texts with unusual spacing, letters and markers.
 ODD = ["", None, " ", "a  b", " a", "a ", "\n a\n", "foo \n bar", "foo\n  bar x", "x\u00a0 y\u3000z  q", "a\x1cb \x1c c",
        "<|endoftext|>", "x <|endoftext|> y", "it's we'll 'S", "日本語 中文 — ok", "e\u0301 a\u0301 K Å", "1234 ½² a1b2",
-       "x" * 5000, "ab" * 3000 + " q", "😀😀 x", "İstanbul ΣΑΣ", "foo.bar,baz.,x ..,a", "same text", "same text"]
+       "x" * 5000, "ab" * 3000 + " q", "😀😀 x", "İstanbul ΣΑΣ", "foo.bar,baz.,x ..,a", "same text", "same text",
+       "a J\u030c", "T\u0308 b", "H\u0331", "xW\u030a", "Y\u030a.", "J\u0323\u030c"]
 
 
 def tokenizer(name: str) -> str:
