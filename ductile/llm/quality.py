@@ -86,6 +86,15 @@ def measure(text: str | None) -> tuple[int, ...]:
     )
 
 
+def failed_bits() -> Column:
+    """The bits of all rules that a row of ``MEASURES`` fails."""
+    bits = [F.when(F.expr(rule), F.lit(1 << bit).cast("bigint")).otherwise(F.lit(0)) for bit, rule in enumerate(RULES.values())]
+    failed: Column = bits[0]
+    for bit in bits[1:]:
+        failed = failed.bitwiseOR(bit)
+    return failed
+
+
 def ledger(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id column, every measurement, and ``failed``, the bits of the failed rules.
 
@@ -104,11 +113,7 @@ def ledger(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     kind = df.schema[id_col].dataType.simpleString()
     schema = ", ".join([f"`{id_col}` {kind}", *(f"{m} bigint" for m in MEASURES)])
     measured = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
-    bits = [F.when(F.expr(rule), F.lit(1 << bit).cast("bigint")).otherwise(F.lit(0)) for bit, rule in enumerate(RULES.values())]
-    failed: Column = bits[0]
-    for bit in bits[1:]:
-        failed = failed.bitwiseOR(bit)
-    return measured.withColumn("failed", failed)
+    return measured.withColumn("failed", failed_bits())
 
 
 def passes(policy: int) -> Column:
@@ -148,5 +153,4 @@ def accepted(df: DataFrame, policy: int, text_col: str = "text") -> DataFrame:
     held = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"),
                      measures.asNondeterministic()(F.col(f"`{text_col}`")).alias("_m"))
     measured = held.select("_row", *[F.col("_m")[i].alias(m) for i, m in enumerate(MEASURES)])
-    failed = " or ".join(f"({RULES[rule]})" for rule in POLICIES[policy])
-    return measured.where(f"not ({failed})").select("_row.*")
+    return measured.withColumn("failed", failed_bits()).where(passes(policy)).select("_row.*")

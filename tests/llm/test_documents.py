@@ -120,6 +120,12 @@ def test_urls(spark):
         assert (r.host, r.path, r.rule, r.verdict) == urls[r.url]
 
 
+def test_accepted_documents_are_chosen_by_the_failed_bits(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, " ".join(f"word{i}" for i in range(40))), (2, "short")], "doc_id long, text string")
+    monkeypatch.setattr(quality, "passes", lambda policy: F.col("failed") == quality.mask(["few_words"]))
+    assert [r.doc_id for r in quality.accepted(docs, 2).collect()] == [2]
+
+
 def test_budgets_fill_siblings_before_ancestors(spark):
     leaves = spark.createDataFrame([("a", "x", 10.0), ("a", "y", 100.0), ("b", "z", 100.0)], "d string, l string, capacity double")
     found = {r.l: r.budget for r in mixture.budgets(leaves, ["d", "l"], {("b",): 1.0}, 100.0).collect()}
