@@ -12,11 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ductile.llm import bpe, chat, fingerprints, lengths, mixture, mtree, near, quality, reputation, ring, token_store
+from ductile.llm import alignment, bpe, chat, fingerprints, lengths, mixture, mtree, near, quality, reputation, ring, token_store
 from ductile.session import ensure_checkpoint_dir, new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 POLICY = 2
 SHARDS = 16
 NEIGHBOURS = 5
@@ -147,3 +148,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def _hex(hashes: str) -> Column:
     """The hashes of a fingerprint as text, separated by spaces."""
     return F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), " ")
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokens of every document line up."""
+    return alignment.alignment_scores(_table(spark, folder, "documents"), tokenizer(BYTE_BPE), tokenizer(PIECE_BPE))
