@@ -9,8 +9,7 @@ hash that low keeps its smallest one, so that short texts can be told apart.
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,8 @@ from ductile.session import ensure_importable
 KEEP_ONE_IN = 8
 HASH_BITS = 48
 LIMIT = (1 << HASH_BITS) // KEEP_ONE_IN
-# Characters of text fingerprinted at once.
-STRETCH_CHARS = 1_000_000
-FIRST_KEY = -(1 << 63)
+# Texts fingerprinted at once.
+ROWS_AT_ONCE = 500
 
 
 def sketches(texts: pa.Array) -> list[np.ndarray]:
@@ -95,84 +93,35 @@ def groups_contained(parts: DataFrame, whole: DataFrame, group: str, fingerprint
         (F.count("known") / F.count(F.lit(1))).alias("containment"))
 
 
-def _in_order(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(``id``, ``text``, ``tail``) in ascending order within partitions that hold a stretch of ids each.
+def compare_texts(df: DataFrame, text_col: str, others: Sequence[str]) -> DataFrame:
+    """The fingerprint of a text column and of other text columns, and how like the first each other one is.
 
-    Each partition ends with a copy of the next one's first row, marked ``tail``; the last ends with a
-    copy of the very first row. The stretches come from quantiles of the ids, so texts move once.
-    """
-    spark = df.sparkSession
-    rows = df.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
-    rows = rows.withColumn("key", F.coalesce("id", F.lit(FIRST_KEY)))
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    bounds = rows.agg(F.min("key").alias("first"), F.percentile_approx("key", [i / n for i in range(1, n + 1)], 20 * n)
-                      .alias("heads")).first()
-    heads = sorted({bounds["first"], *(bounds["heads"] or [])} - {None}) or [0]
-    head = F.array(*[F.lit(h).cast("bigint") for h in heads])
-    at = F.size(F.filter(head, lambda h: h <= F.col("key"))) - 1
-    places = F.when(F.get(head, F.col("at")) == F.col("key"), F.array(
-        F.struct(F.col("at").alias("part"), F.lit(False).alias("tail")),
-        F.struct(F.pmod(F.col("at") - 1, F.lit(len(heads))).alias("part"), F.lit(True).alias("tail"))
-    )).otherwise(F.array(F.struct(F.col("at").alias("part"), F.lit(False).alias("tail"))))
-    dealt = rows.withColumn("at", at).withColumn("place", F.explode(places))
-    return dealt.repartitionById(len(heads), F.col("place.part")).sortWithinPartitions("place.tail", "key", "text").select(
-        "id", "text", F.col("place.tail").alias("tail"))
-
-
-def _edited(text: str, following: str) -> str:
-    """The text with its last quarter replaced by as much of the beginning of the following one."""
-    n = len(text) // 4
-    return text[:len(text) - n] + following[:n]
-
-
-def _compare(ids: list[int], texts: list[str], following: str) -> pa.RecordBatch:
-    """Fingerprints and likenesses of neighbouring texts; ``following`` comes after the last."""
-    after = [*texts[1:], following]
-    edited = [_edited(t, f) for t, f in zip(texts, after, strict=True)]
-    found = sketches(pa.array([*texts, following, *edited], pa.large_string()))
-    own, changed = found[:len(texts) + 1], found[len(texts) + 1:]
-    return pa.RecordBatch.from_pydict({
-        "id": pa.array(ids, pa.int64()),
-        "n_chars": pa.array([len(t) for t in texts], pa.int64()),
-        "edited_sha256": [hashlib.sha256(t.encode()).hexdigest() for t in edited],
-        "fingerprint": pa.array(own[:-1], pa.list_(pa.int64())),
-        "edited_fingerprint": pa.array(changed, pa.list_(pa.int64())),
-        "near_edited": [likeness(a, b) for a, b in zip(own, changed, strict=False)],
-        "near_next": [likeness(a, b) for a, b in zip(own, own[1:], strict=False)],
-    })
-
-
-def edit_trial(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """How well fingerprints recognise edited documents, and tell neighbours apart.
-
-    The last quarter of every text is replaced by the beginning of the next document in ascending
-    order of ``id_col`` (after the last comes the first). Returns ``id_col``, ``n_chars``,
-    ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``, the
-    likeness to the edited text and to the next document.
-
-    One row per row of ``df``. Null texts are empty; rows without an id come first, and rows with
-    equal ids follow each other in the order of their texts. Other columns are left out. A task holds
-    about a million characters at a time, and at least two texts.
+    Every text column is replaced by its fingerprint; ``near_<other>`` is the estimated share of
+    shingles that ``text_col`` and that column have in common. All other columns of ``df`` stay. Null texts are empty. A
+    task works on a few megabytes of text at a time.
     """
     ensure_importable(df.sparkSession)
+    texts = [text_col, *others]
+    near = [f"near_{c}" for c in others]
+    if taken := {*near} & {*df.columns}:
+        raise ValueError(f"columns exist already: {sorted(taken)}")
+    kept = [c for c in df.columns if c not in texts]
+    row = F.struct(*[F.col(f"`{c}`") for c in kept] or [F.lit(True)])
+    packed = df.select(row.alias("row"), *[F.col(f"`{c}`").cast("string").alias(f"t{i}") for i, c in enumerate(texts)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids: list[int] = []
-        texts: list[str] = []
-        size, ended = 0, False
         for batch in batches:
-            for key, value, tail in zip(*batch.columns, strict=True):
-                if ended:
-                    continue
-                text = value.as_py() or ""
-                if texts and (size >= STRETCH_CHARS or tail.as_py()):
-                    yield _compare(ids, texts, text)
-                    ids, texts, size = [], [], 0
-                ended = tail.as_py()
-                ids.append(key.as_py())
-                texts.append(text)
-                size += len(text)
-
-    schema = ("id bigint, n_chars bigint, edited_sha256 string, fingerprint array<bigint>, "
-              "edited_fingerprint array<bigint>, near_edited double, near_next double")
-    return _in_order(df, id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
+            for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(start, ROWS_AT_ONCE)
+                found = [sketches(part.column(i + 1)) for i in range(len(texts))]
+                likenesses = [pa.array([likeness(a, b) for a, b in zip(found[0], other, strict=True)], pa.float64())
+                              for other in found[1:]]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), *[pa.array(f, pa.list_(pa.int64())) for f in found], *likenesses],
+                    names=["row", *[f"t{i}" for i in range(len(texts))], *[f"n{i}" for i in range(len(near))]])
+
+    schema = ", ".join([f"row {packed.schema['row'].dataType.simpleString()}", *[f"t{i} array<bigint>" for i in range(len(texts))],
+                        *[f"n{i} double" for i in range(len(near))]])
+    found = packed.mapInArrow(run, schema)
+    return found.select(*[F.col("row")[c].alias(c) for c in kept], *[F.col(f"t{i}").alias(c) for i, c in enumerate(texts)],
+                        *[F.col(f"n{i}").alias(c) for i, c in enumerate(near)])

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ductile.llm import alignment, bpe, chat, fingerprints, lengths, mixture, mtree, near, quality, reputation, ring, token_store
+from ductile.llm import alignment, bpe, chat, lengths, mixture, mtree, near, quality, reputation, ring, token_store
 from ductile.session import ensure_checkpoint_dir, new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -139,17 +139,6 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
-def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Fingerprint of every document and of an edited copy, and its likeness to that copy and to the next document."""
-    found = fingerprints.edit_trial(_table(spark, folder, "documents"))
-    return found.withColumns({c: _hex(c) for c in ("fingerprint", "edited_fingerprint")})
-
-
-def _hex(hashes: str) -> Column:
-    """The hashes of a fingerprint as text, separated by spaces."""
-    return F.array_join(F.transform(hashes, lambda h: F.lower(F.hex(h))), " ")
-
-
 def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
     """How the byte-level and the sentencepiece tokens of every document line up."""
     return alignment.alignment_scores(_table(spark, folder, "documents"), tokenizer(BYTE_BPE), tokenizer(PIECE_BPE))

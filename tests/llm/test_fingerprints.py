@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import random
 
 import numpy as np
@@ -39,31 +38,19 @@ def test_parts_of_long_texts_are_united(monkeypatch):
     assert fp.sketches(pa.array([text]))[0].tolist() == expected.tolist()
 
 
-@pytest.mark.parametrize("parts", [1, 5])
-def test_trial_equals_a_plain_version(spark, monkeypatch, parts):
-    monkeypatch.setattr(fp, "STRETCH_CHARS", 500)
-    texts = [None, "", "one", "  ", "é" * 9, "same words again and again here", "same words again and again here",
-             "日本語 テスト 😀😀", *(made_up(n) for n in (3, 5, 20, 80, 400, 7))]
-    rows = [(i * 3 - 5, t, "x") for i, t in enumerate(texts)] + [(None, "no id", "y"), (4, "repeated id", "z")]
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-    df = spark.createDataFrame(rows, "doc_id bigint, text string, id string").repartition(3)
-    found = {(r.doc_id, r.edited_sha256): r for r in fp.edit_trial(df).collect()}
-    spark.conf.set("spark.sql.shuffle.partitions", "8")
-    ordered = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1] or ""))
-    assert len(found) == len(rows)
-    for (key, text, _), (_, after, _) in zip(ordered, [*ordered[1:], ordered[0]], strict=True):
-        text, after = text or "", after or ""
-        n = len(text) // 4
-        edited = text[:len(text) - n] + after[:n]
-        row = found[key, hashlib.sha256(edited.encode()).hexdigest()]
-        own, changed, following = (set(s.tolist()) for s in fp.sketches(pa.array([text, edited, after])))
-        assert (row.n_chars, set(row.fingerprint), set(row.edited_fingerprint)) == (len(text), own, changed)
-        for value, other in ((row.near_edited, changed), (row.near_next, following)):
-            assert value == pytest.approx(len(own & other) / len(own | other) if own | other else 1.0)
-
-
-def test_trial_of_an_empty_table(spark):
-    assert fp.edit_trial(spark.createDataFrame([], "doc_id bigint, text string")).collect() == []
+def test_comparison_equals_plain_sets(spark, monkeypatch):
+    monkeypatch.setattr(fp, "ROWS_AT_ONCE", 2)
+    text = made_up(400)
+    rows = [(1, text, text + " " + made_up(100), "k"), (2, None, "", "k"), (3, "a b", None, None), (3, "a b", None, None),
+            (None, "é 日本", "é 日本", "k")]
+    df = spark.createDataFrame(rows, "doc_id bigint, text string, other string, row string")
+    found = fp.compare_texts(df, "text", ["other"])
+    assert found.columns == ["doc_id", "row", "text", "other", "near_other"]
+    for (key, a, b, kept), r in zip(rows, found.collect(), strict=True):
+        own, other = (set(s.tolist()) for s in fp.sketches(pa.array([a, b], pa.string())))
+        assert (r.doc_id, r.row, set(r.text), set(r.other)) == (key, kept, own, other)
+        assert r.near_other == pytest.approx(len(own & other) / len(own | other) if own | other else 1.0)
+    assert fp.compare_texts(df.limit(0), "text", ["other"]).count() == 0
 
 
 def test_columns_and_groups(spark):
