@@ -21,6 +21,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -267,7 +268,8 @@ class ByteBPE:
             # A text's first word has no space before it.
             index[offsets[:-1]] = np.arange(len(rows)) + len(pieces)
             pieces += [w.as_py() for w in split.flatten().take(pa.array(offsets[:-1]))]
-            ids, counts = gather(index, self.memo.ids(pieces))
+            used = np.bincount(index, minlength=len(pieces)) > 0
+            ids, counts = gather((np.cumsum(used) - 1)[index], self.memo.ids(list(compress(pieces, used))))
             by_text = per_text(offsets, ids, counts)
             for i in np.flatnonzero(uneven.to_numpy(zero_copy_only=False)):
                 found = self.memo.ids(self._uneven_pieces(part[int(i)].as_py()))
@@ -343,14 +345,3 @@ def decode(df: DataFrame, tokenizer: str, id_col: str = "doc_id", ids_col: str =
                          pa.string())]
 
     return map_texts(df, id_col, ids_col, {"text": "string"}, values)
-
-
-def token_counts(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Number of tokens of every whole text: the id column and ``n_tokens``; none for null and empty texts."""
-    def values(texts: pa.Array) -> list[pa.Array]:
-        counts = np.zeros(len(texts), np.int64)
-        for row, ids in load(tokenizer).encode(texts):
-            counts[row] += len(ids)
-        return [pa.array(counts)]
-
-    return map_texts(df, id_col, text_col, {"n_tokens": "bigint"}, values)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ductile.llm import alignment, bpe, chat, lengths, mixture, mtree, near, quality, reputation, ring, token_store
+from ductile.llm import alignment, bpe, chat, lengths, mixture, mtree, near, quality, reputation, ring, token_store, vocabularies
 from ductile.session import ensure_checkpoint_dir, new_output_dir
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -70,7 +70,7 @@ def conversation_views(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_lengths(spark: SparkSession, folder: str) -> DataFrame:
     """Token-length histogram of the documents, with the totals for every context limit."""
-    return lengths.length_histogram(bpe.token_counts(_table(spark, folder, "documents"), tokenizer(BYTE_BPE)))
+    return lengths.length_histogram(vocabularies.token_counts(_table(spark, folder, "documents"), tokenizer(BYTE_BPE)))
 
 
 def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,7 +113,7 @@ def with_token_counts(docs: DataFrame, columns: Sequence[str] | None = None) ->
     Every use of the result runs the tokenizer again, so store it before using it more than once.
     """
     row = F.struct(*[F.col(f"`{c}`") for c in columns or docs.columns]).alias("row")
-    return bpe.token_counts(docs.select(row, "text"), tokenizer(BYTE_BPE), id_col="row").select("row.*", "n_tokens")
+    return vocabularies.token_counts(docs.select(row, "text"), tokenizer(BYTE_BPE), id_col="row").select("row.*", "n_tokens")
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
-# Pieces per generation of the memo, and characters of text handled at once.
+# Pieces per generation of the memo, the longest piece it keeps, and characters of text handled at once.
 MEMO_PIECES = 250_000
+MEMO_CHARS = 64
 STRETCH_CHARS = 1_000_000
 
 
@@ -24,7 +25,8 @@ class PieceMemo:
 
     ``encode`` maps a list of pieces to one little-endian uint32 byte string
     each. Pieces are kept in two generations; when the younger is full, the
-    older is forgotten, and pieces still in use have moved on by then.
+    older is forgotten, and pieces still in use have moved on by then. Long
+    pieces, which seldom come again, are not kept.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], limit: int = MEMO_PIECES) -> None:
@@ -42,7 +44,9 @@ class PieceMemo:
             if len(self.young) + len(absent) > self.limit:
                 self.old, self.young = self.young, {}
             for i, ids in zip(absent, recalled, strict=True):
-                found[i] = self.young[pieces[i]] = next(encoded) if ids is None else ids
+                found[i] = next(encoded) if ids is None else ids
+                if len(pieces[i]) <= MEMO_CHARS:
+                    self.young[pieces[i]] = found[i]
         return found
 
 

@@ -114,7 +114,9 @@ class LibraryTokenizer:
             whole = pc.match_substring_regex(part, MARKED_CAPITAL)
             for mark in self.marks:
                 whole = pc.or_(whole, pc.match_substring(part, mark))
-            plain = pc.replace_substring_regex(pc.utf8_lower(pc.if_else(whole, "", part)), r"(\p{L})([.,])", r"\1 \2")
+            # The library composes characters first, which takes some letters apart.
+            composed = pc.utf8_normalize(pc.if_else(whole, "", part), "NFC")
+            plain = pc.replace_substring_regex(pc.utf8_lower(composed), r"(\p{L})([.,])", r"\1 \2")
             split = pc.ascii_split_whitespace(plain)
             words = split.flatten().dictionary_encode()
             ids, counts = gather(words.indices.to_numpy().astype(np.int64), self.memo.ids(words.dictionary.to_pylist()))

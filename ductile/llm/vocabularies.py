@@ -7,10 +7,12 @@ import re
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 import sentencepiece
 import tiktoken
+from pyspark.sql import DataFrame
 
-from ductile.llm.bpe import byte_symbols
+from ductile.llm.bpe import byte_symbols, map_texts
 
 # Word pattern of byte-level BPE tokenizers, as their libraries write it.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,12 +54,17 @@ class ByteVocabulary(Vocabulary):
         special = {t["content"] for t in spec.get("added_tokens", [])}
         tokens = {i: bytes(byte_of[c] for c in t) for t, i in spec["model"]["vocab"].items() if t not in special}
         super().__init__([tokens.get(i, b"") for i in range(max(tokens) + 1)])
-        self.encoder = tiktoken.Encoding("file", pat_str=WORDS, special_tokens={},
-                                         mergeable_ranks={t: i for i, t in tokens.items()})
+        self.encoder = tiktoken.Encoding(
+            "file", pat_str=WORDS, mergeable_ranks={t: i for i, t in tokens.items()},
+            special_tokens={t["content"]: t["id"] for t in spec.get("added_tokens", [])})
 
     def encode(self, text: str) -> np.ndarray:
         return np.array(self.encoder.encode_ordinary(" " + text), np.uint32)
 
+    def count(self, text: str) -> int:
+        """Number of tokens of a text without a space in front, in which special tokens count as one."""
+        return len(self.encoder.encode(text, allowed_special="all"))
+
 
 class PieceVocabulary(Vocabulary):
     """A sentencepiece vocabulary, which puts the space in front by itself."""
@@ -80,3 +87,15 @@ class PieceVocabulary(Vocabulary):
 def load(path: str) -> Vocabulary:
     """The vocabulary of a file (``.json``: byte-level BPE, else sentencepiece), kept by the worker process."""
     return ByteVocabulary(path) if path.endswith(".json") else PieceVocabulary(path)
+
+
+def token_counts(df: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Number of tokens of every whole text: the id column and ``n_tokens``; none for null and empty texts.
+
+    ``tokenizer`` is the path of a byte-level BPE JSON file that every executor can read.
+    """
+    def values(texts: pa.Array) -> list[pa.Array]:
+        count = load(tokenizer).count
+        return [pa.array([count(t.as_py() or "") for t in texts], pa.int64())]
+
+    return map_texts(df, id_col, text_col, {"n_tokens": "bigint"}, values)

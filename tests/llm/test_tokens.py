@@ -12,14 +12,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from ductile.llm import bpe, lengths, pieces, token_store
+from ductile.llm import bpe, lengths, pieces, token_store, vocabularies
 from ductile.session import new_output_dir
 
 # Made-up texts with unusual spacing, letters and markers.
 ODD = ["", None, " ", "a  b", " a", "a ", "\n a\n", "foo \n bar", "foo\n  bar x", "x\u00a0 y\u3000z  q", "a\x1cb \x1c c",
        "<|endoftext|>", "x <|endoftext|> y", "it's we'll 'S", "日本語 中文 — ok", "e\u0301 a\u0301 K Å", "1234 ½² a1b2",
        "x" * 5000, "ab" * 3000 + " q", "😀😀 x", "İstanbul ΣΑΣ", "foo.bar,baz.,x ..,a", "same text", "same text",
-       "a J\u030c", "T\u0308 b", "H\u0331", "xW\u030a", "Y\u030a.", "J\u0323\u030c"]
+       "a J\u030c", "बड़, क़. ख़, फ़.", "中文" * 200, "中文" * 200 + " 中文", "T\u0308 b", "H\u0331", "xW\u030a", "Y\u030a.", "J\u0323\u030c"]
 
 
 def tokenizer(name: str) -> str:
@@ -88,6 +88,9 @@ def test_encode_and_decode_tables(spark):
     ids = bpe.encode(df, path)
     assert {r.doc_id: r.text for r in bpe.decode(ids, path).collect()} == {i: t or "" for i, t, _ in rows}
     assert bpe.encode(df.limit(0), path).count() == 0
+    library = Tokenizer.from_file(path)
+    counts = {r.doc_id: r.n_tokens for r in vocabularies.token_counts(df, path).collect()}
+    assert counts == {i: len(library.encode(t or "", add_special_tokens=False).ids) for i, t, _ in rows}
 
 
 def test_store_round_trip_and_keyed_access(spark):
@@ -123,3 +126,8 @@ def test_length_histogram(spark):
         assert (r.docs_cut, r.total_tokens) == (sum(s > r["limit"] for s in known), sum(min(s, r["limit"]) for s in known))
     assert [r.n_tokens for r in lengths.length_quantile(table, [0.5, 1.0]).collect()] == [1030, 5000]
     assert lengths.length_histogram(table.limit(0)).count() == 0
+
+
+def test_memo_forgets_long_pieces():
+    memo = pieces.PieceMemo(lambda words: [w.encode() for w in words])
+    assert memo.ids(["ab", "x" * 1000]) == [b"ab", b"x" * 1000] and list(memo.young) == ["ab"]
