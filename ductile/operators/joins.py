@@ -51,14 +51,3 @@ def upsert_by_key(old: DataFrame, new: DataFrame, key: Sequence[str] | str) -> D
 def join_daily_readings(weather: DataFrame, counts: DataFrame, on: str, fill_cols: Sequence[str]) -> DataFrame:
     """Left join per-day counts onto weather days; days without trips get 0."""
     return weather.join(counts, on, "left").fillna(0, subset=list(fill_cols))
-
-
-def join_listing_detail(links: DataFrame, pages: DataFrame, link_url: str, page_url: str) -> tuple[DataFrame, DataFrame]:
-    """Pair each link with its fetched page; also return links not fetched yet.
-
-    Repeated links stay repeated in the pairing. Both outputs are equi-joins
-    on the URL and shuffle by it.
-    """
-    paired = links.join(pages, links[link_url] == pages[page_url], "inner")
-    missing = links.join(pages, links[link_url] == pages[page_url], "left_anti")
-    return paired, missing

@@ -127,22 +127,22 @@ def comment_lines(posts: DataFrame) -> DataFrame:
     )
 
 
-def listing_details(posts: DataFrame) -> DataFrame:
-    """Each listing hit (board, keyword, title, url) with its fetched detail, if any.
+def listing_details(links: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each listing link (``board, keyword, title, post_url``) with its fetched detail page, if any.
 
-    The details are the posts whose body was fetched (non-empty), one per
-    URL; ``fetched`` is false for links still waiting for their page.
-    Repeated hits stay repeated.
+    ``pages`` holds ``post_url, crawled_at, posted, body, comments``. A page fetched more than once counts as it was
+    first; of equal times, the smallest texts count. ``fetched`` is false for links
+    still waiting for their page. Repeated links stay repeated.
     """
-    links = posts.select("board", "post_no", "keyword", "title", "post_url")
-    details = (posts.where(F.length("body") > 0)
-               .groupBy(F.col("post_url").alias("detail_url"))
-               .agg(F.min_by(F.struct("posted", "body", "comments"), "crawled_at").alias("d")))
-    joined = links.join(details, links["post_url"] == details["detail_url"], "left")
-    return joined.select("board", "post_no", "keyword", "title", "post_url",
-                         F.col("detail_url").isNotNull().alias("fetched"),
-                         F.col("d.posted").alias("posted"), F.col("d.body").alias("body"),
-                         F.col("d.comments").alias("comments"))
+    first = pages.groupBy("post_url").agg(F.min(F.struct("crawled_at", "posted", "body", "comments")).alias("page"))
+    return links.join(first, "post_url", "left").select(
+        "board", "keyword", "title", "post_url", F.col("page").isNotNull().alias("fetched"),
+        "page.posted", "page.body", "page.comments")
+
+
+def next_fetch_list(paired: DataFrame) -> DataFrame:
+    """The links without a page, each URL once."""
+    return paired.where("NOT fetched").select("post_url").distinct()
 
 
 # Search URL pattern per board: keyword, page number.
@@ -218,11 +218,6 @@ def forum_comment_lines(spark: SparkSession, folder: str) -> DataFrame:
     return comment_lines(_posts(spark, folder))
 
 
-def forum_listing_detail_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing links paired with fetched detail pages, unfetched ones flagged."""
-    return listing_details(_posts(spark, folder))
-
-
 # ---- Expected results as SQL (DuckDB) -------------------------------------
 
 STAMP_SQL = """

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ductile.functions.scalar import slugify
+from ductile.functions.scalar import ascii_lower, slugify
 from ductile.sources.readers import read_table
 
 # Search pages of the listing site: base URL and the city suffix of a slug.
@@ -41,8 +41,8 @@ def listings_per_neighborhood(homes: DataFrame) -> DataFrame:
 
 
 def normalized_address(c: str) -> Column:
-    """Upper case, runs of white space collapsed, ends trimmed."""
-    return F.upper(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
+    """A to Z folded, runs of spaces reduced to one, spaces at the ends trimmed; all else stays as it is."""
+    return ascii_lower(F.trim(F.regexp_replace(F.col(c), " +", " ")))
 
 
 def geocode_join(listings: DataFrame, gazetteer: DataFrame, address: str = "address") -> DataFrame:

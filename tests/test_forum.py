@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import pytest
 
 from ductile.plans import forum
@@ -74,14 +75,17 @@ def test_search_requests_reach_every_hit_and_board(spark):
     assert [(r.keyword, r.url, bool(r.reason)) for r in rows if r.board == "club"] == [("k", None, True)]
 
 
-def test_listing_details_equal_a_direct_computation(spark, odd_dir):
-    posts = spark.read.parquet(f"{odd_dir}/board_posts.parquet")
-    got = forum.listing_details(posts).toPandas()
-    pdf = posts.toPandas()
-    fetched = pdf[pdf["body"].str.len() > 0].sort_values("crawled_at").groupby("post_url").head(1)
-    detail = {r.post_url: (r.posted, r.body) for r in fetched.itertuples()}
-    assert len(got) == len(pdf)
-    for r in got.itertuples():
-        assert r.fetched == (r.post_url in detail)
-        if r.fetched:
-            assert (r.posted, r.body) == detail[r.post_url]
+def test_listing_details_ties_and_fetch_list(spark):
+    # Made-up links and pages: a page fetched twice, two pages of the same time, a link without a page, found twice.
+    links = spark.createDataFrame([("b", "k", "t", u) for u in ("u1", "u1", "u2", "u3", "u3")],
+                                  "board string, keyword string, title string, post_url string")
+    day = [dt.datetime(2032, 1, d) for d in (1, 2)]
+    pages = spark.createDataFrame(
+        [("u1", day[1], "p", "late", "c"), ("u1", day[0], "q", "early", None), ("u2", day[0], "p", "b", "c"),
+         ("u2", day[0], None, "z", "c"), ("u9", day[0], "p", "unlinked", "c")],
+        "post_url string, crawled_at timestamp_ntz, posted string, body string, comments string")
+    paired = forum.listing_details(links, pages)
+    assert sorted((r.post_url, r.fetched, r.posted, r.body) for r in paired.collect()) == [
+        ("u1", True, "q", "early"), ("u1", True, "q", "early"), ("u2", True, None, "z"),
+        ("u3", False, None, None), ("u3", False, None, None)]
+    assert [r.post_url for r in forum.next_fetch_list(paired).collect()] == ["u3"]

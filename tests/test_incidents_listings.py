@@ -47,11 +47,11 @@ def test_declared_schema_is_enforced(spark, tmp_path):
 
 
 def test_geocode_best_rank_and_missing(spark):
-    lst = spark.createDataFrame([(1, "12 Main  St "), (2, "9 Nowhere Rd")], "house_id bigint, address string")
-    gaz = spark.createDataFrame([("12 MAIN ST", 2, 1.0, 1.0), ("12 main st", 1, 2.0, 2.0)],
+    lst = spark.createDataFrame([(1, " 12 Main  St "), (2, "9 Nowhere Rd"), (3, "12 Main\tSt"), (4, "É Rd"), (5, "é rd")], "house_id bigint, address string")
+    gaz = spark.createDataFrame([("12 MAIN ST", 2, 1.0, 1.0), ("12 main st", 1, 2.0, 2.0), ("É rd", 1, 3.0, 3.0)],
                                 "address string, rank int, latitude double, longitude double")
     got = {r.house_id: (r.latitude, r.longitude) for r in listings.geocode_join(lst, gaz).collect()}
-    assert got == {1: (2.0, 2.0), 2: (None, None)}
+    assert got == {1: (2.0, 2.0), 2: (None, None), 3: (None, None), 4: (3.0, 3.0), 5: (None, None)}
 
 
 @pytest.mark.parametrize("which", ["sf_dir", "odd_dir"])
