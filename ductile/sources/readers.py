@@ -64,11 +64,11 @@ def scan_month_range(
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
-    """CSV with a header row; quoted fields may hold commas.
+    """CSV with a header row; quoted fields may hold commas, quotes and line breaks.
 
     Give ``schema`` in production: type inference reads the data twice.
     """
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("escape", '"').option("multiLine", True)
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
@@ -86,9 +86,10 @@ def scan_csv_positional(
 
     The first line is data, not a header. ``names`` maps 0-based field
     positions to column names; the other fields are dropped right after
-    the scan, so column pruning keeps them out of later stages.
+    the scan, so column pruning keeps them out of later stages. Quoted fields
+    may hold commas, quotes and line breaks.
     """
-    df = spark.read.option("header", False).option("encoding", encoding).csv(path)
+    df = spark.read.option("header", False).option("encoding", encoding).option("escape", '"').option("multiLine", True).csv(path)
     cols = df.columns
     return df.select([F.col(cols[i]).alias(n) for i, n in sorted(names.items())])
 
@@ -133,7 +134,7 @@ def scan_text(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_directory(
-    spark: SparkSession, folder: str, schema: StructType | str, header: bool = True
+    spark: SparkSession, folder: str, schema: StructType | str, header: bool = True, file_col: str | None = None
 ) -> DataFrame:
     """Every CSV file of a folder (gzip or plain) as one table.
 
@@ -141,10 +142,11 @@ def scan_csv_directory(
     file of each line is kept. A file that Spark wrote is a folder of parts;
     its parts count as one file under the folder's name. Lines that do not
     fit the schema come back with nulls, as the CSV reader pads short rows;
-    empty fields are null too.
+    empty fields are null too. ``file_col`` names a column for the file's path.
     """
     df = (
         spark.read.option("header", header)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
@@ -152,6 +154,8 @@ def scan_csv_directory(
         .csv(folder)
     )
     name = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/.]+)[^/]*(/part-[^/]*)?$", 1)
+    if file_col:
+        df = df.withColumn(file_col, F.col("_metadata.file_path"))
     # Paths are URL-encoded, and a plus sign in them stands for itself.
     return df.withColumn("category", F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))))
 
