@@ -33,6 +33,8 @@ from ductile.session import ensure_importable
 
 # A capital and a mark can have a combined form in lower case only, so their order of steps matters.
 MARKED_CAPITAL = r"[\p{Lu}\p{Lt}]\p{M}"
+# Characters that composition may change; all others stay as they are.
+COMPOSED = r"[^\x00-\x{2ff}\x{2002}-\x{20cf}]"
 # Bits per key of a level of the perfect hash; more bits, fewer levels.
 BITS_PER_KEY = 2
 
@@ -115,7 +117,10 @@ class LibraryTokenizer:
             for mark in self.marks:
                 whole = pc.or_(whole, pc.match_substring(part, mark))
             # The library composes characters first, which takes some letters apart.
-            composed = pc.utf8_normalize(pc.if_else(whole, "", part), "NFC")
+            composed = pc.if_else(whole, "", part)
+            changing = pc.match_substring_regex(composed, COMPOSED)
+            if pc.any(changing).as_py():
+                composed = pc.if_else(changing, pc.utf8_normalize(pc.if_else(changing, composed, ""), "NFC"), composed)
             plain = pc.replace_substring_regex(pc.utf8_lower(composed), r"(\p{L})([.,])", r"\1 \2")
             split = pc.ascii_split_whitespace(plain)
             words = split.flatten().dictionary_encode()
