@@ -49,14 +49,18 @@ def weather_trips(days: DataFrame, trips: DataFrame) -> DataFrame:
     return join_daily_readings(days.select("obs_date", *C_COLS), counts, "obs_date", TRIP_COLS)
 
 
+def temperature_by_hour(days: DataFrame) -> DataFrame:
+    """Temperature of every hour of each weather day: the Celsius reading of the hour's day period."""
+    hours = hourly_readings(days).withColumn("_period", day_period("hour"))
+    temp = F.coalesce(*[F.when(F.col("_period") == p, F.col(f"{p}_c")) for p in PERIOD_NAMES])
+    return hours.select("obs_date", F.col("hour").cast("int").alias("hour"), temp.alias("temp_c"))
+
+
 def demand_by_hour(days: DataFrame, trips: DataFrame) -> DataFrame:
     """Trips per weather day and hour beside the temperature of the hour's period."""
     per_hour = trips.groupBy(F.to_date(PICKUP).alias("obs_date"), F.hour(PICKUP).alias("hour")).agg(
         F.count(F.lit(1)).alias("trips"))
-    hours = hourly_readings(days).withColumn("_period", day_period("hour"))
-    temp = F.coalesce(*[F.when(F.col("_period") == p, F.col(f"{p}_c")) for p in PERIOD_NAMES])
-    grid = hours.select("obs_date", F.col("hour").cast("int").alias("hour"), temp.alias("temp_c"))
-    joined = grid.join(per_hour, ["obs_date", "hour"], "left")
+    joined = temperature_by_hour(days).join(per_hour, ["obs_date", "hour"], "left")
     return joined.select("obs_date", "hour", "temp_c", F.coalesce(F.col("trips"), F.lit(0)).alias("trips"))
 
 
