@@ -86,10 +86,10 @@ def document_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return token_digests(_table(spark, folder, "documents"))
 
 
-def token_digests(docs: DataFrame) -> DataFrame:
-    """Number of tokens, digest of the ids and digest of the decoded text of every document."""
+def token_digests(docs: DataFrame, *more: str) -> DataFrame:
+    """Number of tokens, digest of the ids and digest of the decoded text of every document, and ``more``, such as the ``ids``."""
     return bpe.encode(docs, tokenizer(BYTE_BPE), decoded=True).select(
-        "doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        "doc_id", *more, (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 

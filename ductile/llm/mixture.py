@@ -14,6 +14,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ductile.llm.rows import packed, unpacked
 from ductile.session import ensure_checkpoint_dir
 
 # Documents of a leaf whose running total is formed together.
@@ -71,6 +72,7 @@ def mix_sources(df: DataFrame, levels: Mapping[str, Column], weights: Mapping[tu
     document of a leaf may pass its budget; a leaf without budget gives
     nothing. Rows without tokens follow their place in the order. Rows with
     equal ``key`` keep together in the order, told apart by their columns.
+    An input column named ``epoch`` is kept as ``epoch_input``.
 
     Leaves are counted in each task before the shuffle. Running totals are
     formed over stretches of a leaf, and only the stretch in which a budget
@@ -78,7 +80,7 @@ def mix_sources(df: DataFrame, levels: Mapping[str, Column], weights: Mapping[tu
     """
     ensure_checkpoint_dir(df.sparkSession)
     names = [f"_{name}" for name in levels]
-    rows = df.select(F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"),
+    rows = df.select(packed(df),
                      *[F.coalesce(c.cast("string"), F.lit("unknown")).alias(f"_{n}") for n, c in levels.items()],
                      tokens.alias("_tokens"), F.col(key).alias("_key"), F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).alias("_tie"))
     leaves = rows.groupBy(*names).agg(F.sum("_tokens").alias("_total"), F.count(F.lit(1)).alias("_n")).checkpoint()
@@ -105,4 +107,4 @@ def mix_sources(df: DataFrame, levels: Mapping[str, Column], weights: Mapping[tu
         "_before", F.col("_before") + F.coalesce(F.sum("_tokens").over(inside), F.lit(0)))
     used = placed.where(~ends_here).unionByName(last).withColumn(
         "_uses", F.col("_whole") + F.when(F.col("_before") < F.col("_rest"), 1).otherwise(0))
-    return used.where("_uses > 0").select("_row.*", F.explode(F.sequence(F.lit(1), F.col("_uses").cast("int"))).alias("epoch"))
+    return used.where("_uses > 0").select(*unpacked(df.columns, ["epoch"]), F.explode(F.sequence(F.lit(1), F.col("_uses").cast("int"))).alias("epoch"))

@@ -15,12 +15,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ductile.llm.rows import packed, unpacked
 from ductile.session import ensure_checkpoint_dir
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A host is blocked when its share of bad pages is above MOST_BAD with about 95 % confidence.
 MOST_BAD = 0.5
 DEVIATIONS = 1.645
+ADDED = ["host", "path", "rule", "bad_at_least", "verdict"]
 
 
 def url_host(url: Column) -> Column:
@@ -110,12 +112,14 @@ def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], suf
     The longest fitting rule decides; without one, the host's reputation does.
     Null URLs and URLs without ``://`` have an empty host and path, no rule,
     and share the reputation of that empty host. Repeated rows are judged alike.
+    An input column named like an added one is kept with ``_input`` after its name.
     """
-    read = pages.withColumn("host", url_host(F.col(url))).withColumn("path", url_path(F.col(url)))
-    known = host_reputation(read.select("host", F.col(bad).alias("bad")), suffixes).select("host", "bad_at_least")
+    read = pages.select(packed(pages), url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
+    known = host_reputation(read.select("host", F.col("_row")[bad].alias("bad")), suffixes).select("host", "bad_at_least")
     decided = F.when(F.col("rule").isin(*allow), "allow").when(F.col("rule").isin(*block), "block")
     return (
         read.withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*allow, *block]))
         .join(known, "host")
         .withColumn("verdict", F.coalesce(decided, F.when(F.col("bad_at_least") > most_bad, "block").otherwise("allow")))
+        .select(*unpacked(pages.columns, ADDED), *ADDED)
     )

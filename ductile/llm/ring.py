@@ -20,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ductile.llm.rows import packed, unpacked
+
 CELL_BITS = 16
 PLACES = 256
 
@@ -69,22 +71,22 @@ def assign_shards(df: DataFrame, keys: Sequence[str], shards: int, places: int =
     ``keys`` decide a row's place on the ring. Rows with equal or null keys
     share a place and are told apart by their other columns; rows equal in
     all columns are interchangeable. Row counts of the shards differ by one
-    at most. ``df`` is read twice: once for its keys, once for its rows,
-    which are shuffled by ring cell.
+    at most. An input column named ``shard`` or ``slot`` is kept as
+    ``shard_input`` or ``slot_input``. ``df`` is read twice: once for its
+    keys, once for its rows, which are shuffled by ring cell.
     """
     place = F.xxhash64(*[F.col(k) for k in keys])
     cell = F.shiftrightunsigned(place, 64 - CELL_BITS)
     counts = {r["cell"]: r["n"] for r in df.groupBy(cell.alias("cell")).agg(F.count(F.lit(1)).alias("n")).collect()}
     plan = df.sparkSession.createDataFrame(
         share_out(counts, shards, places), "_cell bigint, _plan array<struct<end: bigint, shard: int, slot: bigint>>")
-    in_cell = Window.partitionBy("_cell").orderBy("_place", *keys, F.xxhash64(*df.columns))
+    in_cell = Window.partitionBy("_cell").orderBy("_place", *[F.col("_row")[k] for k in keys], F.xxhash64("_row"))
     return (
-        df.withColumn("_place", place).withColumn("_cell", cell)
+        df.select(packed(df), place.alias("_place"), cell.alias("_cell"))
         .withColumn("_rank", F.row_number().over(in_cell) - F.lit(1))
         # One row per ring cell, whatever the size of the input.
         .join(F.broadcast(plan), "_cell")
         .withColumn("_part", F.element_at(F.filter("_plan", lambda part: F.col("_rank") < part["end"]), 1))
-        .withColumn("shard", F.col("_part.shard"))
-        .withColumn("slot", F.col("_part.slot") + F.col("_rank"))
-        .drop("_cell", "_place", "_rank", "_plan", "_part")
+        .select(*unpacked(df.columns, ["shard", "slot"]), F.col("_part.shard").alias("shard"),
+                (F.col("_part.slot") + F.col("_rank")).alias("slot"))
     )

@@ -2,7 +2,7 @@
 
 A store is a folder of shards in ascending document order. Each shard is a
 file of raw token ids (unsigned 16-bit integers where the vocabulary fits,
-else 32-bit) and an index. The index maps every document key to its place
+else 32-bit), an index, and a file of its keys for reading in order. The index maps every document key to its place
 through a minimal perfect hash: one slot per key, no empty slots, and a
 stored fingerprint that tells keys of the shard from others. Finding a
 document takes the same few steps however many there are.
@@ -14,9 +14,10 @@ at most an unused file behind.
 
 from __future__ import annotations
 
+import bisect
 import io
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -24,7 +25,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -37,6 +38,10 @@ MARKED_CAPITAL = r"[\p{Lu}\p{Lt}]\p{M}"
 COMPOSED = r"[^\x00-\x{2ff}\x{2002}-\x{20cf}]"
 # Bits per key of a level of the perfect hash; more bits, fewer levels.
 BITS_PER_KEY = 2
+# Documents and token ids that are read together at most; a longer document is read alone.
+READ_DOCS, READ_IDS = 512, 1 << 22
+# Shards that a reader keeps open.
+OPEN_SHARDS = 64
 
 
 def _mix(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -175,31 +180,38 @@ def write_store(df: DataFrame, tokenizer: str, folder: str, end_id: int, id_col:
                 counts.append(total)
         column = pa.chunked_array(keys, pa.int64())
         if len(column):
+            present = column.drop_null().to_numpy()
+            with files.open_output_stream(f"{path}/{name}.keys") as out:
+                out.write(present.tobytes())
             with files.open_output_stream(f"{path}/{name}.index") as out:
-                out.write(_index(column, np.concatenate(counts), width))
+                out.write(_index(present, column.null_count, np.concatenate(counts), width))
+            ends = present[[0, -1]] if len(present) else [None, None]
             yield pa.RecordBatch.from_pydict({
                 "shard": pa.array([TaskContext.get().partitionId()], pa.int32()), "name": [name],
                 "n_docs": pa.array([len(column)], pa.int64()),
                 "n_tokens": pa.array([int(sum(c.sum() for c in counts))], pa.int64()),
+                "first_key": pa.array([ends[0]], pa.int64()), "last_key": pa.array([ends[1]], pa.int64()),
             })
 
     rows = df.select(F.col(id_col).cast("bigint").alias("key"), F.col(text_col).alias("text"))
     ordered = rows.repartitionByRange(n, "key").sortWithinPartitions("key")
-    ordered.mapInArrow(write, "shard int, name string, n_docs bigint, n_tokens bigint").write.parquet(f"{folder}/shards")
+    listed = "shard int, name string, n_docs bigint, n_tokens bigint, first_key bigint, last_key bigint"
+    ordered.mapInArrow(write, listed).write.parquet(f"{folder}/shards")
     return shard_list(spark, folder)
 
 
-def _index(keys: pa.ChunkedArray, counts: np.ndarray, width: np.dtype) -> bytes:
-    """A shard's index: document ends, and slots with a fingerprint and the first document of the key."""
-    missing = keys.null_count
-    present = keys.slice(missing).to_numpy()
-    unique, first = np.unique(present, return_index=True)
+def _index(keys: np.ndarray, missing: int, counts: np.ndarray, width: np.dtype) -> bytes:
+    """A shard's index: document ends, and slots with a fingerprint and the first document of the key.
+
+    ``keys`` are in order, after ``missing`` documents without one.
+    """
+    unique, first = np.unique(keys, return_index=True)
     hashed = PerfectHash.build(unique)
     slots = hashed.slots(unique)
     prints, places = np.zeros(len(unique), np.uint32), np.zeros(len(unique), np.int64)
     prints[slots], places[slots] = _fingerprint(unique), first + missing
     out = io.BytesIO()
-    np.savez(out, keys=present, missing=missing, ends=np.cumsum(counts), width=width.itemsize,
+    np.savez(out, missing=missing, ends=np.cumsum(counts), width=width.itemsize,
              bits=hashed.bits, sizes=hashed.sizes, prints=prints, places=places)
     return out.getvalue()
 
@@ -215,11 +227,18 @@ class Shard:
         files, path = pyarrow.fs.FileSystem.from_uri(folder)
         with files.open_input_file(f"{path}/{name}.index") as file:
             index = dict(np.load(io.BytesIO(file.read())))
-        self.keys, self.missing, self.ends = index["keys"], int(index["missing"]), index["ends"]
+        self.missing, self.ends = int(index["missing"]), np.concatenate([[0], index["ends"]])
         self.width = np.dtype(f"<u{index['width']}")
         self.hash = PerfectHash(index["bits"], index["sizes"])
         self.prints, self.places = index["prints"], index["places"]
         self.payload = files.open_input_file(f"{path}/{name}.ids")
+        self._keys = (files, f"{path}/{name}.keys")
+
+    def keys(self) -> np.ndarray:
+        """Keys of all documents that have one, in order."""
+        files, path = self._keys
+        with files.open_input_file(path) as file:
+            return np.frombuffer(file.read(), np.int64)
 
     def place(self, keys: np.ndarray) -> np.ndarray:
         """Position in the shard of the first document of each key; -1 for keys that are not in it."""
@@ -228,12 +247,20 @@ class Shard:
             return slots
         return np.where((slots >= 0) & (self.prints[slots] == _fingerprint(keys)), self.places[slots], -1)
 
-    def read(self, place: int) -> np.ndarray:
-        """Token ids of the document at a position, its end id included."""
-        start = int(self.ends[place - 1]) if place else 0
+    def read(self, place: int, stop: int | None = None) -> np.ndarray:
+        """Token ids of the document at a position, or of all up to before ``stop``, with their end ids."""
+        start, end = int(self.ends[place]), int(self.ends[place + 1 if stop is None else stop])
         size = self.width.itemsize
-        data = self.payload.read_at((int(self.ends[place]) - start) * size, start * size)
-        return np.frombuffer(data, self.width).astype("<u4")
+        return np.frombuffer(self.payload.read_at((end - start) * size, start * size), self.width).astype("<u4")
+
+    def stretches(self) -> Iterator[tuple[int, int]]:
+        """Positions of neighbouring documents to read together, as (first, stop)."""
+        first, n = 0, len(self.ends) - 1
+        while first < n:
+            fits = int(np.searchsorted(self.ends, self.ends[first] + READ_IDS, side="right")) - 1
+            stop = min(max(fits, first + 1), first + READ_DOCS, n)
+            yield first, stop
+            first = stop
 
 
 def shard_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -247,7 +274,8 @@ def read_store(spark: SparkSession, folder: str, id_col: str = "doc_id") -> Data
     """Every document of a store: the key, ``start`` (ids of all documents before it) and ``ids``.
 
     ``ids`` are little-endian unsigned 32-bit integers. Each document is found
-    through its shard's index. One task reads one shard at a time.
+    through its shard's index, and neighbours are read together. One task
+    reads one shard at a time.
     """
     ensure_importable(spark)
     shards = shard_list(spark, folder)
@@ -257,28 +285,42 @@ def read_store(spark: SparkSession, folder: str, id_col: str = "doc_id") -> Data
         for batch in batches:
             for row in batch.to_pylist():
                 shard = Shard(folder, row["name"])
-                first = np.searchsorted(shard.keys, shard.keys)
-                repeats = np.arange(len(shard.keys)) - first
-                places = np.concatenate([np.arange(shard.missing), shard.place(shard.keys) + repeats])
-                keys = pa.array([None] * shard.missing + shard.keys.tolist(), pa.int64())
-                starts = np.concatenate([[0], shard.ends])[places] + row["start"]
-                for i in range(0, len(places), 512):
-                    part = slice(i, i + 512)
+                present = shard.keys()
+                places = shard.place(present) + np.arange(len(present)) - np.searchsorted(present, present)
+                if (places != np.arange(len(present)) + shard.missing).any():
+                    raise ValueError(f"the index of shard {row['name']} does not fit its keys")
+                keys = pa.concat_arrays([pa.nulls(shard.missing, pa.int64()), pa.array(present, pa.int64())])
+                for first, stop in shard.stretches():
+                    ends = shard.ends[first:stop + 1]
+                    offsets = ((ends - ends[0]) * 4).astype(np.int32)
+                    ids = pa.Array.from_buffers(
+                        pa.binary(), stop - first, [None, pa.py_buffer(offsets), pa.py_buffer(shard.read(first, stop))])
                     yield pa.RecordBatch.from_arrays(
-                        [keys[part], pa.array(starts[part]),
-                         pa.array([shard.read(int(p)).tobytes() for p in places[part]], pa.binary())],
-                        names=[id_col, "start", "ids"])
+                        [keys[first:stop], pa.array(ends[:-1] + row["start"]), ids], names=[id_col, "start", "ids"])
 
     spread = shards.repartitionByRange(n, "shard")
     return spread.select("name", "start").mapInArrow(read, f"`{id_col}` bigint, start bigint, ids binary")
 
 
-def read_documents(folder: str, names: list[str], keys: list[int]) -> dict[int, np.ndarray]:
-    """Token ids of a few documents by key, without Spark; keys that no shard holds are left out."""
-    found = {}
-    for name in names:
-        shard = Shard(folder, name)
-        for key, place in zip(keys, shard.place(np.array(keys, np.int64)), strict=True):
-            if place >= 0 and key not in found:
-                found[key] = shard.read(int(place))
-    return found
+class Reader:
+    """Token ids of single documents by key, without Spark.
+
+    ``shards`` are the rows of the store's list. A key leads to the one shard
+    whose keys enclose it; shards stay open, so a further look-up there costs a
+    few steps in the index and one read.
+    """
+
+    def __init__(self, folder: str, shards: Iterable[Row]) -> None:
+        ordered = sorted((s["first_key"], s["last_key"], s["name"]) for s in shards if s["first_key"] is not None)
+        self.firsts = [first for first, _, _ in ordered]
+        self.shards = ordered
+        self.open = lru_cache(maxsize=OPEN_SHARDS)(lambda name: Shard(folder, name))
+
+    def get(self, key: int) -> np.ndarray | None:
+        """Ids of the first document with a key, its end id included; none if the store lacks the key."""
+        at = bisect.bisect_right(self.firsts, key) - 1
+        if at < 0 or key > self.shards[at][1]:
+            return None
+        shard = self.open(self.shards[at][2])
+        place = int(shard.place(np.array([key], np.int64))[0])
+        return shard.read(place) if place >= 0 else None

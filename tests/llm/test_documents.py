@@ -120,6 +120,72 @@ def test_urls(spark):
         assert (r.host, r.path, r.rule, r.verdict) == urls[r.url]
 
 
+def test_reputation_equals_plain_posterior(spark):
+    # Made-up outcomes: hosts of two domains under one suffix, one host under another, one without any outcome.
+    counts = {"a.one.org": (40, 30), "b.one.org": (3, 1), "c.two.org": (50, 2), "x.net": (20, 5), "d.two.org": (0, 0)}
+    rows = [(h, i < bad) for h, (n, bad) in counts.items() for i in range(n)] + [("d.two.org", None)]
+    found = {r.host: r for r in reputation.host_reputation(spark.createDataFrame(rows, "host string, bad boolean")).collect()}
+
+    def strength(groups):
+        excess = sum((k - n * p) ** 2 - n * p * (1 - p) for n, k, p in groups)
+        scale = sum(n * (n - 1) * p * (1 - p) for n, k, p in groups)
+        return 1 / min(max(excess / scale, 0.001), 0.5) - 1
+
+    def total(end):
+        return tuple(sum(c[i] for h, c in counts.items() if h.endswith(end)) for i in (0, 1))
+
+    n, k = total("")
+    above = dict.fromkeys(["org", "net"], (k + 0.5) / (n + 1))
+    for names in (["org", "net"], ["one.org", "two.org", "x.net"], list(counts)):
+        prior = {name: above[name if name in above else name.partition(".")[2]] for name in names}
+        m = strength([(*total(name), prior[name]) for name in names])
+        above = {name: (total(name)[1] + m * prior[name]) / (total(name)[0] + m) for name in names}
+    for host, (n, k) in counts.items():
+        share, weight = above[host], n + m
+        low = max(0.0, share - 1.645 * (share * (1 - share) / (weight + 1)) ** 0.5)
+        assert (found[host].n_labelled, found[host].n_bad) == (n, k)
+        assert np.allclose((found[host].bad_share, found[host].bad_at_least), (share, low))
+
+
+def test_ring_equals_placing_one_by_one():
+    counts = {int(c): int(n) for c, n in zip(range(0, 65536, 1311), np.random.default_rng(1).integers(1, 90, 50), strict=True)}
+    cells, owners = ring.ring_order(5)
+    total = sum(counts.values())
+    room = [total // 5 + (s < total % 5) for s in range(5)]
+    waiting = [(c, r, next((i for i, at in enumerate(cells) if at >= c), 0), set()) for c in sorted(counts) for r in range(counts[c])]
+    expected, slots = {}, [0] * 5
+    while waiting:
+        later = []
+        for cell, rank, place, full in waiting:
+            shard = owners[place % len(owners)]
+            if slots[shard] < room[shard]:
+                expected[cell, rank] = (shard, slots[shard])
+                slots[shard] += 1
+                continue
+            full = full | {shard}
+            while owners[place % len(owners)] in full:
+                place += 1
+            later.append((cell, rank, place, full))
+        waiting = later
+    found = {}
+    for cell, parts in ring.share_out(counts, 5):
+        for rank in range(counts[cell]):
+            _, shard, slot = next(p for p in parts if rank < p[0])
+            found[cell, rank] = (shard, slot + rank)
+    assert found == expected
+
+
+def test_columns_named_like_results_are_kept(spark):
+    df = spark.createDataFrame([(1, "http://a.org/x", False, "h", "s", 7, 8)],
+                               "doc_id long, url string, bad boolean, Host string, _cell string, slot int, epoch int")
+    row = ring.assign_shards(df, ["doc_id", "slot"], 1).first()
+    assert (row.slot_input, row["_cell"], row.shard, row.slot) == (7, "s", 0, 0)
+    row = reputation.judge_urls(df, [], []).first()
+    assert (row.Host_input, row.host, row.path, row.verdict) == ("h", "a.org", "/x", "allow")
+    row = mixture.mix_sources(df, {"source": F.lit("a")}, {}, 1.0, F.lit(3)).first()
+    assert (row.epoch_input, row.epoch) == (8, 1)
+
+
 def test_accepted_documents_are_chosen_by_the_failed_bits(spark, monkeypatch):
     docs = spark.createDataFrame([(1, " ".join(f"word{i}" for i in range(40))), (2, "short")], "doc_id long, text string")
     monkeypatch.setattr(quality, "passes", lambda policy: F.col("failed") == quality.mask(["few_words"]))

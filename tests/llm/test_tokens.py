@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +96,7 @@ def test_store_round_trip_and_keyed_access(spark):
     rows = [(i * 7 - 20, t) for i, t in enumerate(ODD)] + [(1, "twice"), (1, "again"), (None, "no key")]
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     folder = new_output_dir(spark, "test-tokens")
-    names = [r["name"] for r in token_store.write_store(df, tokenizer("word_bpe_49k.json"), folder, 2, shards=4).collect()]
+    shards = token_store.write_store(df, tokenizer("word_bpe_49k.json"), folder, 2, shards=4).collect()
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     ids = {(k, np.array(library.encode(t or "", add_special_tokens=False).ids + [2], "<u4").tobytes()) for k, t in rows}
     found = token_store.read_store(spark, folder).orderBy("start").collect()
@@ -105,8 +104,19 @@ def test_store_round_trip_and_keyed_access(spark):
     keys = [r.doc_id for r in found]
     assert keys == sorted(keys, key=lambda k: (k is not None, k or 0))
     assert [r.start for r in found] == [sum(len(x.ids) // 4 for x in found[:i]) for i in range(len(found))]
-    some = token_store.read_documents(folder, names, [-20, 8, 10**12])
-    assert set(some) == {-20, 8} and zlib.crc32(some[8].tobytes()) in {zlib.crc32(i) for k, i in ids if k == 8}
+    reader = token_store.Reader(folder, shards)
+    for key in {k for k, _ in rows if k is not None}:
+        assert (key, reader.get(key).tobytes()) in ids
+    assert reader.open.cache_info().misses == len(shards) > 1  # every shard is opened once
+    assert [reader.get(key) for key in (-10**12, -19, 10**12)] == [None] * 3
+
+
+def test_neighbours_are_read_in_bounded_stretches(monkeypatch):
+    monkeypatch.setattr(token_store, "READ_DOCS", 3)
+    monkeypatch.setattr(token_store, "READ_IDS", 10)
+    shard = token_store.Shard.__new__(token_store.Shard)
+    shard.ends = np.cumsum([0, 1, 1, 1, 1, 30, 4, 6, 1])
+    assert list(shard.stretches()) == [(0, 3), (3, 4), (4, 5), (5, 7), (7, 8)]
 
 
 def test_perfect_hash():
