@@ -30,8 +30,11 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token count and digests of every document."""
-    return jobs.token_digests(docs)
+    """Token ids to train on (little-endian unsigned 32-bit integers), with their count and digests.
+
+    A document that the mixture uses several times has as many rows.
+    """
+    return jobs.token_digests(docs, "ids")
 
 
 STAGES = [
