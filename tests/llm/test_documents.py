@@ -109,6 +109,26 @@ def test_every_speaker_gets_a_view(spark):
         ("system", None), ("assistant", None), ("user", "bob"), ("user", "unknown")}
 
 
+def test_views_equal_plain_rendering(spark):
+    # Made-up dialogues of up to four speakers, some turns repeated, some without speaker, text or conversation.
+    rng = random.Random(6)
+    turns = [(rng.choice([None, *range(12)]), i % 9, rng.choice(["system", "ann", "bob", "eve", "kim", None]),
+              rng.choice([None, "", "hi", "two\nlines", "caf\u00e9 \U0001f600"])) for i in range(150)]
+    turns += turns[:20]
+    expected = Counter()
+    for conv in {t[0] for t in turns}:
+        own = {(turn, who, text or "") for c, turn, who, text in turns if c == conv}
+        for view in {who for _, who, _ in own} - {None, "system"}:
+            for turn, who, text in own:
+                role = "system" if who == "system" else "assistant" if who == view else "user"
+                head = f"<|im_start|>{role}" + (f" name={who or 'unknown'}" if role == "user" else "") + "\n"
+                learned = (len(head), len(head + text + "<|im_end|>")) if role == "assistant" else (0, 0)
+                expected[conv, view, turn, role, head + text + "<|im_end|>\n", *learned] += 1
+    df = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")
+    found = chat.rotate_perspectives(df).collect()
+    assert expected == Counter((r.conv_id, r.perspective, r.turn, r.role, r.segment, r.learn_from, r.learn_to) for r in found)
+
+
 def test_urls(spark):
     urls = {"http://WWW.Example.com/en/x?q": ("www.example.com", "/en/x", "www.example.com/en/", "allow"),
             "x://a.example.com/en/": ("a.example.com", "/en/", "example.com/en/", "block"),
