@@ -10,6 +10,9 @@ are therefore kept in blocks: the documents of a few megabytes of text, their
 distinct windows, and the distinct token pairs of those. Only the pairs, far
 fewer than the tokens, are counted across the corpus; then each block gets the
 counts of its own pairs back.
+
+A block is stored as one row per document, since writing and reading a table
+holds many rows in memory at once: whole blocks as rows would fill an executor.
 """
 
 from __future__ import annotations
@@ -33,9 +36,10 @@ LEAST_CHARS = 64
 # Marks the ids of the second tokenizer where ids of both stand together.
 SECOND = np.uint32(1 << 31)
 
-_DOCS = ("id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, n_windows bigint")
-_BLOCK = (f"block bigint, docs array<struct<{_DOCS.replace(' ', ':').replace(',:', ',')}>>, windows binary, links binary, "
-          "link_counts binary, pairs array<struct<a:int,b:int,n:bigint>>")
+# One row per document. The first of each block also has what the block's documents share: the links of its
+# distinct windows, and its token pairs.
+_DOC = ("block bigint, id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, windows binary, "
+        "links binary, link_counts binary, pairs array<struct<a:int,b:int,n:bigint>>")
 
 
 def _marks(ends: np.ndarray, size: int) -> np.ndarray:
@@ -103,7 +107,7 @@ class Windows:
 
 
 def _block(number: int, ids: list[int | None], texts: list[str], va: Vocabulary, vb: Vocabulary) -> pa.RecordBatch:
-    """One block row: documents with their counts, their windows, and the token pairs of the windows."""
+    """The rows of one block: documents with their counts and windows, and the token pairs of the windows."""
     tokens = []
     for text in texts:
         plain = (" " + text).encode()
@@ -123,23 +127,23 @@ def _block(number: int, ids: list[int | None], texts: list[str], va: Vocabulary,
     pairs, link = np.unique(windows.link_a.astype(np.int64) << 32 | windows.link_b, return_inverse=True)
     uses = np.bincount(windows.order, minlength=len(windows.n_links))
     counts = np.bincount(link, np.repeat(uses, windows.n_links), len(pairs)).astype(np.int64)
-    docs = pa.StructArray.from_arrays(
-        [pa.array(ids, pa.int64()), *map(pa.array, (n_a, n_b, n_groups, n_a + n_b - n_groups)), pa.array(hashes, pa.string()),
-         pa.array(n_windows)], [c.split()[0] for c in _DOCS.split(", ")])
     found = pa.StructArray.from_arrays([pa.array((pairs >> 32).astype(np.int32)), pa.array((pairs & 0xFFFFFFFF).astype(np.int32)),
                                         pa.array(counts)], ["a", "b", "n"])
-    return pa.RecordBatch.from_pydict({
-        "block": pa.array([number], pa.int64()), "docs": pa.ListArray.from_arrays([0, len(docs)], docs),
-        "windows": [windows.order.astype("<i4").tobytes()], "links": [link.astype("<i4").tobytes()],
-        "link_counts": [windows.n_links.astype("<i4").tobytes()], "pairs": pa.ListArray.from_arrays([0, len(found)], found),
-    })
+    cuts = np.append(0, np.cumsum(n_windows) * 4).astype(np.int32)
+    of_docs = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(cuts), pa.py_buffer(windows.order.astype("<i4"))])
+    shared = [pa.array([x.astype("<i4").tobytes()], pa.binary()) for x in (link, windows.n_links)]
+    shared.append(pa.ListArray.from_arrays([0, len(found)], found))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(texts), number)), pa.array(ids, pa.int64()), *map(pa.array, (n_a, n_b, n_groups, n_a + n_b - n_groups)),
+         pa.array(hashes, pa.string()), of_docs, *(pa.concat_arrays([x, pa.nulls(len(texts) - 1, x.type)]) for x in shared)],
+        [c.split()[0] for c in _DOC.split(", ")])
 
 
 def aligned_blocks(df: DataFrame, first: str, second: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode and align every whole text, and store the blocks; returns the stored table.
+    """Encode and align every whole text, and store the blocks; returns the stored table, a row per document.
 
-    ``first`` and ``second`` are the paths of two vocabulary files. ``pairs`` of a block are its distinct
-    linked token pairs with their number of links.
+    ``first`` and ``second`` are the paths of two vocabulary files. ``pairs``, in the first row of a block, are its
+    distinct linked token pairs with their number of links.
     """
     spark = df.sparkSession
     ensure_importable(spark)
@@ -162,8 +166,8 @@ def aligned_blocks(df: DataFrame, first: str, second: str, id_col: str = "doc_id
 
     path = new_output_dir(spark, "token-alignment")
     df.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text")
-              ).mapInArrow(run, _BLOCK).write.parquet(path)
-    return spark.read.schema(_BLOCK).parquet(path)
+              ).mapInArrow(run, _DOC).write.parquet(path)
+    return spark.read.schema(_DOC).parquet(path)
 
 
 def pair_counts(blocks: DataFrame) -> DataFrame:
@@ -192,12 +196,12 @@ def alignment_scores(df: DataFrame, first: str, second: str, id_col: str = "doc_
         "of", "place", F.col("pair.a").alias("a"), F.col("pair.b").alias("b")).join(pair_counts(blocks), ["a", "b"]).select(
         "of", "place", "count", "best")
 
-    def score(block: pa.Table, pairs: pa.Table) -> pa.Table:
-        row = {c: block.column(c).combine_chunks() for c in ("windows", "links", "link_counts")}
-        order, links, n_links = (np.frombuffer(row[c][0].as_buffer(), "<i4") for c in ("windows", "links", "link_counts"))
-        docs = pa.Table.from_struct_array(block.column("docs").combine_chunks().flatten())
+    def score(docs: pa.Table, pairs: pa.Table) -> pa.Table:
+        windows = docs.column("windows")
+        order = np.frombuffer(b"".join(windows.to_pylist()), "<i4")
+        upto = np.cumsum(pc.binary_length(windows).to_numpy() // 4)
+        links, n_links = (np.frombuffer(docs.column(c).drop_null()[0].as_buffer(), "<i4") for c in ("links", "link_counts"))
         place = pairs.column("place").to_numpy()
-        upto = np.cumsum(docs.column("n_windows").to_numpy())
         for source, name in (("best", "n_best"), ("count", "count_sum")):
             value = np.zeros(len(place), np.int64)
             value[place] = pairs.column(source).to_numpy()
@@ -209,5 +213,4 @@ def alignment_scores(df: DataFrame, first: str, second: str, id_col: str = "doc_
 
     schema = ("id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, count_sum bigint, "
               "groups_sha256 string")
-    rest = blocks.select("block", "docs", "windows", "links", "link_counts")
-    return rest.groupBy("block").cogroup(counted.groupBy("of")).applyInArrow(score, schema).withColumnRenamed("id", id_col)
+    return blocks.drop("pairs").groupBy("block").cogroup(counted.groupBy("of")).applyInArrow(score, schema).withColumnRenamed("id", id_col)

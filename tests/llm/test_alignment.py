@@ -76,3 +76,11 @@ def test_long_texts_in_parts(monkeypatch):
     expected = vocabulary.encode(text).tolist()
     monkeypatch.setattr(vocabularies, "PART_CHARS", 10)
     assert vocabulary.encode(text).tolist() == expected == vocabulary.encoder.encode(text)
+
+
+def test_stored_blocks_have_a_row_per_document(spark):
+    df = spark.createDataFrame([(i, f"word {i} of a text") for i in range(50)], "doc_id bigint, text string").coalesce(1)
+    rows = alignment.aligned_blocks(df, *files()).orderBy("id").collect()
+    assert [r.id for r in rows] == list(range(50)) and len({r.block for r in rows}) == 1
+    assert [r.id for r in rows if r.links is not None or r.pairs is not None] == [0]
+    assert max(len(r.windows) for r in rows) <= 4 * 5
