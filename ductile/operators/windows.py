@@ -45,13 +45,18 @@ def cumulative_daily_counts(df: DataFrame, date: str, daily: str = "daily_posts"
 
 
 def assign_row_ids(df: DataFrame, order: Sequence[str | Column], out: str = "row_id", start: int = 0,
-                   buckets: int | None = None) -> DataFrame:
+                   buckets: int | None = None, deal_by: Sequence[str | Column] | None = None) -> DataFrame:
     """Gap-free ids ``start + 1 .. start + N`` in ``order``, without one global window.
 
     ``order`` holds column names (ascending) or sort expressions such as
     ``F.col("x").desc()``.
 
-    Rows are range-partitioned on the order columns and the bucketed data is
+    Spark draws the ranges from sampled keys that it sends to the driver. Where
+    ``order`` ends in wide columns such as page bodies, give its leading columns
+    as ``deal_by``: rows are dealt into buckets by these alone, and the others
+    only sort within a bucket. Rows equal in ``deal_by`` share a bucket.
+
+    Rows are range-partitioned on these columns and the bucketed data is
     checkpointed, so counting and numbering read the same rows. Each bucket
     is numbered on its own, then shifted by the number of rows in the
     buckets before it (a table with one row per bucket).
@@ -61,7 +66,7 @@ def assign_row_ids(df: DataFrame, order: Sequence[str | Column], out: str = "row
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     tagged = (
-        df.repartitionByRange(n, *cols)
+        df.repartitionByRange(n, *(deal_by or cols))
         .withColumn("_bucket", F.spark_partition_id())
         .checkpoint(eager=True)
     )

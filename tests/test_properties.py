@@ -38,6 +38,13 @@ def test_row_ids_are_gap_free_and_ordered(spark):
     assert keys == sorted(keys)
 
 
+def test_row_ids_dealt_by_leading_columns(spark):
+    rows = [(f"u{i % 7}", f"{i * 37 % 100:03d}" * 50) for i in range(100)]
+    df = spark.createDataFrame(rows, "url string, body string").repartition(5)
+    got = assign_row_ids(df, ["url", "body"], "rid", buckets=4, deal_by=["url"]).orderBy("rid").collect()
+    assert [(r.rid, r.url, r.body) for r in got] == [(i, *row) for i, row in enumerate(sorted(rows), 1)]
+
+
 def test_grid_joins_equal_brute_force(spark):
     rnd = random.Random(11)
     pts = [(i, 35.0 + rnd.random() * 0.05, -97.0 + rnd.random() * 0.05) for i in range(60)]
