@@ -7,8 +7,9 @@ values, and may be any function of them, a mean or a median too.
 Values of a key reach the reducer as an iterator over sorted input, so a
 task holds one batch of rows however many keys or values it owns. Where
 partial results can be merged (sums, smallest values, counts), a combiner
-does so inside each map batch; a hot key then reaches its reduce task as one
-value per map batch.
+does so inside each map task, which passes its pairs on whenever too many
+different keys have gathered; a hot key then reaches its reduce task as a few
+values per map task.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from ductile.session import ensure_importable
 Mapper = Callable[[pd.DataFrame], pd.DataFrame]
 Reducer = Callable[[object, Iterator], object] | str
 
+# Pairs that a map task gathers before it merges them.
+HELD_PAIRS = 400_000
+
 
 def combine_pairs(pairs: pd.DataFrame, how: str) -> pd.DataFrame:
     """One ``(key, value)`` row per key of ``pairs``, values merged by a pandas aggregation."""
@@ -32,6 +36,23 @@ def combine_pairs(pairs: pd.DataFrame, how: str) -> pd.DataFrame:
     return pd.DataFrame({"key": merged.index, "value": merged.to_numpy()})
 
 
+def _combined(mapped: Iterator[pd.DataFrame], how: str) -> Iterator[pd.DataFrame]:
+    """Merge mapped pairs in any order, never holding many more than ``HELD_PAIRS``."""
+    held: list[pd.DataFrame] = []
+    rows = 0
+    for pairs in mapped:
+        held.append(combine_pairs(pairs, how))
+        rows += len(held[-1])
+        if rows >= HELD_PAIRS:
+            held = [combine_pairs(pd.concat(held, ignore_index=True), how)]
+            rows = len(held[0])
+            if rows > HELD_PAIRS // 2:
+                yield held.pop()
+                rows = 0
+    if held:
+        yield combine_pairs(pd.concat(held, ignore_index=True), how)
+
+
 def _merged_runs(batches: Iterator[pd.DataFrame], how: str) -> Iterator[pd.DataFrame]:
     """Merge sorted pairs batch by batch; a batch's last key waits for the next batch."""
     last: pd.DataFrame | None = None
@@ -65,7 +86,7 @@ def map_reduce(
     value_type: str = "double",
     combiner: str | None = None,
     result_type: str | None = None,
-    chunk_rows: int = 1000,
+    chunk_rows: int = 200,
 ) -> DataFrame:
     """Run ``mapper`` over ``df`` and ``reducer`` over all values of each key.
 
@@ -84,11 +105,8 @@ def map_reduce(
     merge = reducer if isinstance(reducer, str) else combiner
 
     def map_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            mapped = [mapper(batch.iloc[i:i + chunk_rows])[["key", "value"]] for i in range(0, len(batch), chunk_rows)]
-            if merge:
-                mapped = [combine_pairs(pd.concat([combine_pairs(m, merge) for m in mapped], ignore_index=True), merge)] if mapped else []
-            yield from mapped
+        mapped = (mapper(batch.iloc[i:i + chunk_rows])[["key", "value"]] for batch in batches for i in range(0, len(batch), chunk_rows))
+        yield from _combined(mapped, merge) if merge else mapped
 
     def reduce_side(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield from _merged_runs(batches, reducer) if isinstance(reducer, str) else _reduced_runs(batches, reducer)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 import pytest
 
 from pyspark.sql import functions as F
 
+from ductile.operators import mapreduce
 from ductile.operators.mapreduce import map_reduce
 from ductile.plans import ratings, text
 from ductile.sources.readers import scan_csv_directory
@@ -99,3 +101,13 @@ def test_map_reduce_with_a_mean(spark):
     assert len(found) == len(expected) and all(abs(r.value - expected[r.key]) < 1e-9 for r in found)
     largest = {r.key: r.value for r in map_reduce(df, lambda batch: batch, "max").collect()}
     assert largest == {r.key: r.m for r in df.groupBy("key").agg(F.max("value").alias("m")).collect()}
+
+
+def test_combiner_passes_pairs_on_before_too_many_gather(monkeypatch):
+    monkeypatch.setattr(mapreduce, "HELD_PAIRS", 10)
+    mapped = (pd.DataFrame({"key": ["hot", f"k{i}", None], "value": [1.0, 2.0, 3.0]}) for i in range(100))
+    parts = list(mapreduce._combined(mapped, "sum"))
+    assert len(parts) > 10 and max(map(len, parts)) <= 12
+    total = mapreduce.combine_pairs(pd.concat(parts, ignore_index=True), "sum")
+    found = {None if pd.isna(k) else k: v for k, v in zip(total["key"], total["value"], strict=True)}
+    assert found == {"hot": 100.0, None: 300.0} | {f"k{i}": 2.0 for i in range(100)}
